@@ -229,9 +229,10 @@ SQL_EXTENSION = r"regexp_extract(right({url}, 5), '(?s)\..*', 0)"
 SQL_IS_CONTENT = "coalesce({url} <> '' AND " + SQL_EXTENSION + " IN ('.html', '.htm', ''), false)"
 SQL_DAY = ("CASE WHEN regexp_matches(timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|$)') "
            "THEN CAST(day(TRY_CAST(substr(timestamp, 1, 10) AS DATE)) AS INTEGER) END")
-SQL_EVENT_TIME = ("CASE WHEN regexp_matches(timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}') "
-                  "THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(timestamp, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') "
-                  "THEN timestamp ELSE timestamp || 'Z' END AS TIMESTAMPTZ)) END")
+SQL_EVENT_TIME_OF = ("CASE WHEN regexp_matches({ts}, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}') "
+                     "THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches({ts}, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') "
+                     "THEN {ts} ELSE {ts} || 'Z' END AS TIMESTAMPTZ)) END")
+SQL_EVENT_TIME = SQL_EVENT_TIME_OF.replace("{ts}", "timestamp")
 SQL_INT = r"TRY_CAST(regexp_extract({x}, '^\s*([+-]?[0-9]+)\s*$', 1) AS {t})"
 SQL_REPLY = SQL_INT.format(x="http_reply", t="INTEGER")
 SQL_BYTES = SQL_INT.format(x="bytes", t="BIGINT")

@@ -56,3 +56,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as the fully qualified URI file sources report (``file:/...``, ``hdfs://...``)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hpath).toUri().toString()).rstrip("/")
