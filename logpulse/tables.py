@@ -58,9 +58,9 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI file sources report (``file:/...``, ``hdfs://...``)."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The absolute path part of ``path`` on its file system, without scheme or authority."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toUri().toString()).rstrip("/")
+    return str(fs.makeQualified(hpath).toUri().getPath()).rstrip("/")
