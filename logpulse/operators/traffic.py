@@ -22,15 +22,25 @@ from logpulse.functions.requests import CONTENT_EXTENSIONS, is_content_url, requ
 from logpulse.functions.times import written_day_of_month
 
 
+def get_request_prefilter(request_col: str = "request"):
+    """Conditions every content request meets, in a form Spark pushes into the scan.
+
+    The full-line regex decides; these only let the Parquet reader skip
+    row groups and rows that cannot be GET requests.
+    """
+    request = F.col(request_col)
+    return request.isNotNull() & request.startswith("GET ")
+
+
 def content_filter(df: DataFrame, extensions=CONTENT_EXTENSIONS, request_col: str = "request") -> DataFrame:
     """GET requests for content pages; the request line stays whole."""
-    return df.where(is_content_url(request_url(request_col), extensions))
+    return df.where(get_request_prefilter(request_col) & is_content_url(request_url(request_col), extensions))
 
 
 def content_urls(df: DataFrame, extensions=CONTENT_EXTENSIONS, request_col: str = "request") -> DataFrame:
     """Content-page GET requests with the request line replaced by its URL."""
     url = request_url(request_col)
-    return (df.withColumn("__url", url)
+    return (df.where(get_request_prefilter(request_col)).withColumn("__url", url)
             .where(is_content_url(F.col("__url"), extensions))
             .withColumn(request_col, F.col("__url"))
             .drop("__url"))
