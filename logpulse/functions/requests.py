@@ -51,6 +51,43 @@ def is_content_url(url: Column | str, extensions=CONTENT_EXTENSIONS) -> Column:
     return F.coalesce((url != F.lit("")) & url_extension(url).isin(*extensions), F.lit(False))
 
 
+def _extension_alternative(ext: str) -> str | None:
+    """Regex for URLs whose extension (first '.' of the last five characters on) is ``ext``."""
+    if ext == "":
+        # No dot among the last five characters (or the whole, shorter, URL).
+        return rf"(?:.*[^.]{{{EXTENSION_WINDOW}}}|[^.]{{1,{EXTENSION_WINDOW - 1}}})"
+    if not ext.startswith(".") or len(ext) > EXTENSION_WINDOW:
+        return None
+    free = EXTENSION_WINDOW - len(ext)
+    lead = ".*" if free == 0 else rf"(?:.*[^.]{{{free}}}|[^.]{{0,{free - 1}}})"
+    return lead + re_escape(ext)
+
+
+def re_escape(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
+def content_request_pattern(extensions=CONTENT_EXTENSIONS) -> str:
+    """One regex that is true exactly for GET lines of content pages.
+
+    The version suffix `` HTTP/d?d`` is anchored at the end, so the URL of
+    a matching line is always the text between ``GET `` and the last nine
+    characters; the extension rule becomes a condition on how that text
+    ends.  Equivalent to ``is_content_url(request_url(request))`` with one
+    regex evaluation instead of several.
+    """
+    alternatives = [a for a in (_extension_alternative(e) for e in extensions) if a]
+    if not alternatives:
+        return r"(?!)"
+    return r"(?s)\AGET (?:" + "|".join(alternatives) + r") HTTP/\d.\d\z"
+
+
 def is_content_request(request: Column | str, extensions=CONTENT_EXTENSIONS) -> Column:
     """True when a request line is a GET for a content page; never null."""
-    return is_content_url(request_url(request), extensions)
+    return F.coalesce(_col(request).rlike(content_request_pattern(extensions)), F.lit(False))
+
+
+def matched_request_url(request: Column | str) -> Column:
+    """The URL of a line known to match the GET pattern: all but 'GET ' and ' HTTP/d.d'."""
+    request = _col(request)
+    return request.substr(F.lit(5), F.char_length(request) - F.lit(13))

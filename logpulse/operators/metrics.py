@@ -111,27 +111,31 @@ def distribution_table(dumps: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ metric lines
 
+# A well-formed plaintext metric line: path, decimal or 'nan' value and integer
+# epoch seconds, separated by white space, with white space allowed around.
+METRIC_LINE = (r"\A\s*(\S+)\s+([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|[Nn][Aa][Nn])"
+               r"\s+([+-]?[0-9]+)\s*\z")
+
+
 def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``ok``, ``path``, ``value`` (double, NaN for 'nan') and ``ts`` to each line.
 
     A line is well formed when, trimmed of white space, it splits on runs
     of white space into exactly a path, a decimal or 'nan' value and an
-    integer of epoch seconds.  Malformed lines get ``ok = false`` and nulls.
+    integer of epoch seconds (that fits 64 bits).  Malformed lines get
+    ``ok = false`` and nulls.  One regex decides and captures the fields.
     """
-    trimmed = F.regexp_replace(F.col(line_col), r"\A\s+|\s+\z", "")
-    parts = F.split(trimmed, r"\s+")
-    path, value_text, seconds_text = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    seconds = F.when(seconds_text.rlike(INTEGER_TEXT), seconds_text.try_cast("bigint"))
-    is_nan = F.lower(value_text) == F.lit("nan")
-    value = F.when(is_nan, F.lit(float("nan"))).when(value_text.rlike(DECIMAL_TEXT), value_text.try_cast("double"))
-    ok = F.coalesce((F.size(parts) == 3) & (path != "") & value.isNotNull() & seconds.isNotNull(),
-                    F.lit(False))
-    with_parts = lines.withColumn("__ok", ok)
-    return (with_parts
-            .withColumn("path", F.when(F.col("__ok"), path))
-            .withColumn("value", F.when(F.col("__ok"), value))
-            .withColumn("ts", F.when(F.col("__ok"), F.timestamp_seconds(seconds)))
-            .withColumnRenamed("__ok", "ok"))
+    line = F.col(line_col)
+    value_text = F.regexp_extract(line, METRIC_LINE, 2)
+    seconds = F.regexp_extract(line, METRIC_LINE, 3).try_cast("bigint")
+    ok = F.coalesce(line.rlike(METRIC_LINE) & seconds.isNotNull(), F.lit(False))
+    value = F.when(F.lower(value_text) == F.lit("nan"), F.lit(float("nan"))).otherwise(value_text.try_cast("double"))
+    fields = F.inline(F.array(F.struct(
+        ok.alias("ok"),
+        F.when(ok, F.regexp_extract(line, METRIC_LINE, 1)).alias("path"),
+        F.when(ok, value).alias("value"),
+        F.when(ok, F.timestamp_seconds(seconds)).alias("ts"))))
+    return lines.select("*", fields)
 
 
 def first_field(line: Column | str) -> Column:

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.requests import CONTENT_EXTENSIONS, is_content_url, request_url
+from logpulse.functions.requests import (CONTENT_EXTENSIONS, is_content_request, is_content_url,
+                                         matched_request_url, request_url)
 from logpulse.functions.times import written_day_of_month
 
 
@@ -33,17 +34,16 @@ def get_request_prefilter(request_col: str = "request"):
 
 
 def content_filter(df: DataFrame, extensions=CONTENT_EXTENSIONS, request_col: str = "request") -> DataFrame:
-    """GET requests for content pages; the request line stays whole."""
-    return df.where(get_request_prefilter(request_col) & is_content_url(request_url(request_col), extensions))
+    """GET requests for content pages; the request line stays whole.
+
+    One regex evaluation per row decides (see ``content_request_pattern``).
+    """
+    return df.where(get_request_prefilter(request_col) & is_content_request(request_col, extensions))
 
 
 def content_urls(df: DataFrame, extensions=CONTENT_EXTENSIONS, request_col: str = "request") -> DataFrame:
     """Content-page GET requests with the request line replaced by its URL."""
-    url = request_url(request_col)
-    return (df.where(get_request_prefilter(request_col)).withColumn("__url", url)
-            .where(is_content_url(F.col("__url"), extensions))
-            .withColumn(request_col, F.col("__url"))
-            .drop("__url"))
+    return content_filter(df, extensions, request_col).withColumn(request_col, matched_request_url(request_col))
 
 
 def with_day_of_month(df: DataFrame, timestamp_col: str = "timestamp") -> DataFrame:

@@ -138,3 +138,34 @@ def test_parsed_timestamp_is_the_instant(spark):
     df = spark.createDataFrame([(BASE_LINE,)], "value string")
     micros = parse_weblog_lines(df, keep=()).select(F.unix_micros("timestamp")).first()[0]
     assert micros == int(dt.datetime(1995, 7, 2, 3, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def test_single_regex_content_check_equals_two_step_definition(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from logpulse.functions.requests import content_request_pattern, is_content_request, matched_request_url
+
+    pieces = st.sampled_from(["GET ", "GET", " HTTP/1.0", " HTTP/1.1", " HTTP/2", "HTTP/1x0", ".", "..", ".html",
+                              ".htm", ".HTML", "html", "htm", "a", "/", " ", "\n", "é", "日", "\U0001F600", "?x=1", "5"])
+    lines = st.lists(pieces, min_size=0, max_size=8).map("".join)
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(lines, min_size=1, max_size=40))
+    def check(batch):
+        df = spark.createDataFrame([(x,) for x in batch] + [(None,)], "request string")
+        url = request_url("request")
+        two_step = is_content_url(url)
+        rows = df.select(two_step.alias("a"), is_content_request("request").alias("b"),
+                         F.when(two_step, url).alias("u"),
+                         F.when(two_step, matched_request_url("request")).alias("v")).collect()
+        assert all(r.a == r.b and r.u == r.v for r in rows)
+
+    check()
+    for extensions in ([".gif"], [".html"], [""], [".a.b", ".toolong"], []):
+        df = spark.createDataFrame([(x,) for x, _, _, _ in REQUEST_CASES] +
+                                   [("GET /x.a.b HTTP/1.0",), ("GET .gif HTTP/1.0",), ("GET /a.gif HTTP/1.0",)],
+                                   "request string")
+        rows = df.select(is_content_url(request_url("request"), extensions).alias("a"),
+                         is_content_request("request", extensions).alias("b")).collect()
+        assert all(r.a == r.b for r in rows), (extensions, content_request_pattern(extensions))
