@@ -46,6 +46,21 @@ def content_urls(df: DataFrame, extensions=CONTENT_EXTENSIONS, request_col: str
     return content_filter(df, extensions, request_col).withColumn(request_col, matched_request_url(request_col))
 
 
+def record_count(df: DataFrame) -> DataFrame:
+    """One row: the number of records, before any cast, validation or filter."""
+    return df.agg(F.count(F.lit(1)).alias("count"))
+
+
+def flatten_record(df: DataFrame, col: str = "record") -> DataFrame:
+    """Expand a struct column into top-level columns."""
+    return df.select(f"{col}.*")
+
+
+def batch_preview(df: DataFrame, order_col: str, n: int = 10, batch_col: str = "batch_id") -> DataFrame:
+    """The first ``n`` rows of every batch by ``order_col``, ranked 1..n (table form of a batch print)."""
+    return top_per_group(df, batch_col, n, [F.col(order_col).asc()])
+
+
 def with_day_of_month(df: DataFrame, timestamp_col: str = "timestamp") -> DataFrame:
     return df.withColumn("dayOfMonth", written_day_of_month(timestamp_col))
 

@@ -43,6 +43,18 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def memory_sink(sdf: DataFrame, name: str, mode: str = "complete", checkpoint_dir: str | None = None):
+    """Start ``sdf`` into an in-memory table queryable as ``spark.table(name)``.
+
+    The table lives in driver memory, so this suits small results and
+    tests; ``PublishedTable`` publishes large results as files instead.
+    """
+    writer = sdf.writeStream.format("memory").queryName(name).outputMode(mode)
+    if checkpoint_dir:
+        writer = writer.option("checkpointLocation", checkpoint_dir)
+    return writer.start()
+
+
 class PublishedTable:
     """Publishes the complete result of every micro-batch as a new table version."""
 

@@ -235,3 +235,42 @@ def test_json_scan_infers_schema(spark, scratch):
 def test_socket_source_is_a_value_stream(spark):
     df = socket_lines(spark, "localhost", 9999)
     assert df.isStreaming and df.columns == ["value"]
+
+
+def test_file_queue_one_dataset_per_batch(spark, scratch):
+    import time
+
+    from logpulse.sources.generators import enqueue, queue_stream
+    from logpulse.streaming.sinks import memory_sink
+    queue_dir = f"{scratch}/queue"
+    schema = "value string"
+    for values in (["a", "b"], [], ["c"]):
+        enqueue(spark.createDataFrame([(v,) for v in values], schema), queue_dir)
+        time.sleep(0.05)
+    seen = []
+
+    def record(batch_df, batch_id):
+        seen.append((batch_id, sorted(r.value for r in batch_df.collect())))
+
+    stream = queue_stream(spark, queue_dir, spark.createDataFrame([], schema).schema)
+    query = stream.writeStream.foreachBatch(record).option("checkpointLocation", f"{scratch}/cp") \
+        .trigger(availableNow=True).start()
+    query.awaitTermination(120)
+    assert [v for _, v in sorted(seen)] == [["a", "b"], [], ["c"]]
+    counts = memory_sink(stream.groupBy().count(), "queued_total", "complete", f"{scratch}/cp2")
+    counts.processAllAvailable()
+    counts.stop()
+    assert spark.table("queued_total").first()[0] == 3
+
+
+def test_batch_preview_and_record_helpers(spark):
+    from logpulse.functions.jsonlog import parse_weblog_json
+    from logpulse.operators.traffic import batch_preview, flatten_record, record_count
+    rows = spark.createDataFrame([(0, i, f"v{i}") for i in range(12)] + [(1, 0, "w")], "batch_id long, line_no long, value string")
+    preview = batch_preview(rows, "line_no")
+    assert preview.where("batch_id = 0").count() == 10 and preview.where("batch_id = 1").count() == 1
+    assert record_count(rows).first()["count"] == 13
+    lines = spark.createDataFrame([(line("2024-01-01T00:00:00Z"),)], "value string")
+    record = flatten_record(lines.select(parse_weblog_json("value").alias("record")))
+    assert record.columns == ["host", "timestamp", "request", "http_reply", "bytes"]
+    assert record.first().http_reply == 200
