@@ -171,3 +171,14 @@ def test_series_per_minute_keeps_latest_line_per_point(spark):
     got = sorted((r.points, r.min_value, r.max_value, r.avg_value) for r in metrics.series_per_minute(lines).collect())
     assert got == [(1, 9.0, 9.0, 9.0), (2, 3.0, 5.0, 4.0)]
     assert lines.where(F.col("line_id") > 0).count() == 6
+
+
+def test_snapshot_files_flatten_like_the_table(spark, tmp_path):
+    from logpulse.sources.files import snapshot_files
+    (tmp_path / "d1.json").write_text(SNAPSHOT)
+    (tmp_path / "broken.json").write_text('{"gauges": {')
+    docs = snapshot_files(spark, str(tmp_path))
+    assert docs.count() == 2
+    flat = metrics.flatten_snapshots(docs)
+    assert flat.count() == 11
+    assert {r.app_id for r in flat.collect()} == {"a"}
