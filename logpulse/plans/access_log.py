@@ -220,7 +220,7 @@ def url_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.linear_trend_forecast(spark, daily)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------ expected-result SQL (DuckDB)
 # Expected results stated in SQL over the stored tables; tests run them in
 # DuckDB and compare with the Spark jobs above.
 

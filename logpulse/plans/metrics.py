@@ -34,7 +34,7 @@ def metric_series_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.series_per_minute(read_table(spark, data_dir, "metric_lines"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------ expected-result SQL (DuckDB)
 
 SQL_TRIMMED = r"regexp_replace(line, '^\s+|\s+$', '', 'g')"
 SQL_PARTS = f"regexp_split_to_array({SQL_TRIMMED}, '\\s+')"

@@ -135,7 +135,7 @@ def queue_stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("batch_id", "rank", "line_no", "value")
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------ expected-result SQL (DuckDB)
 
 
 SQL_OBJECT = "coalesce(json_type(j) = 'OBJECT', false)"
