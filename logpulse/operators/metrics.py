@@ -200,13 +200,15 @@ def labelled_points(lines: DataFrame) -> DataFrame:
 def series_per_minute(lines: DataFrame) -> DataFrame:
     """Per (path, minute): points (latest line per path and second), min, max and mean.
 
-    NaN values are dropped.  When several lines report the same path and
-    point time, the one with the largest ``line_id`` counts.
+    A point is (path, ts) and takes the value of its line with the largest
+    ``line_id``; points whose value is NaN are dropped, so a later 'nan'
+    report supersedes an earlier number.
     """
     points = (parse_metric_lines(lines)
-              .where(F.col("ok") & ~F.isnan("value"))
+              .where(F.col("ok"))
               .groupBy("path", "ts")
-              .agg(F.max_by("value", "line_id").alias("value")))
+              .agg(F.max_by("value", "line_id").alias("value"))
+              .where(~F.isnan("value")))
     return (points.groupBy("path", F.date_trunc("minute", "ts").alias("minute"))
             .agg(F.count(F.lit(1)).alias("points"), F.min("value").alias("min_value"),
                  F.max("value").alias("max_value"), F.avg("value").alias("avg_value")))

@@ -55,7 +55,7 @@ METRIC_SERIES_PER_MINUTE_SQL = (
     "SELECT path, date_trunc('minute', ts) AS minute, count(*) AS points, min(value) AS min_value, "
     "max(value) AS max_value, avg(value) AS avg_value FROM ("
     "SELECT path, ts, arg_max(value, line_id) AS value "
-    f"FROM ({GRAPHITE_LINE_PARSE_SQL}) WHERE ok AND NOT isnan(value) GROUP BY path, ts) GROUP BY 1, 2")
+    f"FROM ({GRAPHITE_LINE_PARSE_SQL}) WHERE ok GROUP BY path, ts) WHERE NOT isnan(value) GROUP BY 1, 2")
 
 SQL_SNAPSHOT_METRICS = (
     "WITH d AS (SELECT dump_id, any_value(app_id) AS app_id, any_value(taken_at) AS taken_at, "

@@ -540,19 +540,23 @@ def queue_stream_job(spark: SparkSession, queue_dir: str, n_batches: int, out_di
     ``preview_rows`` rows by ``order_col`` (ranked 1..k), printed and
     stored under the batch id.
     """
-    from pyspark.sql import Window
     queue = spark.read.parquet(queue_dir)
 
+    fields = [f for f in queue.schema.fields if f.name != position_col]
+    preview_schema = StructType(fields + [StructField("rank", IntegerType())])
+
     def each_batch(tick: int) -> None:
         batch = queue.where(F.col(position_col) == tick).drop(position_col)
-        # A distributed top-k first; only the k kept rows are ranked together.
-        first = batch.orderBy(F.col(order_col).asc()).limit(preview_rows)
-        preview = first.withColumn("rank", F.row_number().over(Window.orderBy(F.col(order_col).asc())))
+        # A distributed top-k; the k kept rows are small enough to rank and print locally.
+        first = batch.orderBy(F.col(order_col).asc()).limit(preview_rows).collect()
+        rows = [(*row, rank) for rank, row in enumerate(first, start=1)]
+        preview = spark.createDataFrame(rows, preview_schema)
         if show:
-            preview.orderBy("rank").show(preview_rows, truncate=False)
+            print(f"batch {tick}")
+            for row in rows:
+                print("  ", *row)
         write_batch_partition(preview, out_dir, tick)
 
     run_ticks(spark, n_batches, each_batch, checkpoint_dir, interval)
-    fields = [f for f in queue.schema.fields if f.name != position_col]
     schema = StructType(fields + [StructField("rank", IntegerType()), StructField("batch_id", LongType())])
     return read_partitioned(spark, out_dir, schema)

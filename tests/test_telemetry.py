@@ -170,6 +170,10 @@ def test_series_per_minute_keeps_latest_line_per_point(spark):
         (4, T0, "p nan 1741000020"), (5, T0, "p 9 1741000060"), (6, T0, "bad")], METRIC_LINE_SCHEMA)
     got = sorted((r.points, r.min_value, r.max_value, r.avg_value) for r in metrics.series_per_minute(lines).collect())
     assert got == [(1, 9.0, 9.0, 9.0), (2, 3.0, 5.0, 4.0)]
+    # A later 'nan' report for the same second replaces the earlier number, and the point is dropped.
+    superseded = lines.union(spark.createDataFrame([(7, T0, "p nan 1741000000")], METRIC_LINE_SCHEMA))
+    got = sorted((r.points, r.min_value, r.max_value) for r in metrics.series_per_minute(superseded).collect())
+    assert got == [(1, 5.0, 5.0), (1, 9.0, 9.0)]
     assert lines.where(F.col("line_id") > 0).count() == 6
 
 
