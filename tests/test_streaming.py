@@ -274,3 +274,11 @@ def test_batch_preview_and_record_helpers(spark):
     record = flatten_record(lines.select(parse_weblog_json("value").alias("record")))
     assert record.columns == ["host", "timestamp", "request", "http_reply", "bytes"]
     assert record.first().http_reply == 200
+
+
+def test_sequence_numbers_are_consecutive_in_order(spark):
+    from logpulse.sources.generators import sequence_numbers
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
+    got = [(r.k, r.position) for r in sequence_numbers(df, ["k"], "position", start=3).collect()]
+    assert sorted(p for _, p in got) == list(range(3, 5003))
+    assert all(p == k + 3 for k, p in got)
