@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.functions.requests import request_url
 from logpulse.functions.times import event_time, written_date, written_day_of_month
 from logpulse.operators import approx, binding, forecast, traffic, windows
 from logpulse.schema import RAW_ACCESS_LOG_SCHEMA
