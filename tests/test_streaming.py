@@ -93,6 +93,12 @@ def test_stream_jobs_equal_batch_on_stored_tables(spark, small_dir, scratch):
                                                    f"{scratch}/bc").wait().result()
     assert window_counts(ranks) == window_counts(merged) == window_counts(bounded)
     assert len(window_counts(ranks)) > 0
+    # The same transforms over the feed read in batch give the same table.
+    from logpulse.operators import windows
+    from logpulse.tables import read_table
+    batch_feed = jobs.log_file_lines(read_table(spark, small_dir, "feed_lines"))
+    batch = windows.url_window_counts(jobs.content_url_events(jobs.parse_lines(batch_feed)), "timestamp")
+    assert window_counts(batch) == window_counts(ranks)
     del access_log
 
 
