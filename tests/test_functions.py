@@ -54,7 +54,10 @@ def test_request_classification(spark):
 
 def test_strict_integers(spark):
     cases = [(" 200 ", 200), ("200", 200), ("+12", 12), ("0200", 200), ("-", None), ("", None),
-             ("200.0", None), ("200.7", None), ("99999999999", None), (None, None), ("2 00", None)]
+             ("200.0", None), ("200.7", None), ("99999999999", None), (None, None), ("2 00", None),
+             ("\t200\n", 200), ("200\r", 200), ("-5", -5), ("+", None), (" ", None), ("2e2", None),
+             ("0x10", None), ("\x01200", None), ("\xa0200", None), ("１２", None),
+             ("2147483647", 2147483647), ("2147483648", None), ("-2147483648", -2147483648)]
     df = spark.createDataFrame([(c[0],) for c in cases], "t string")
     assert [r[0] for r in df.select(strict_int("t")).collect()] == [c[1] for c in cases]
     assert df.select(strict_long(F.lit("99999999999"))).first()[0] == 99999999999
