@@ -25,7 +25,8 @@ from logpulse.functions.jsonlog import parse_weblog_lines
 from logpulse.functions.requests import CONTENT_EXTENSIONS
 from logpulse.operators import binding, metrics, telemetry, traffic, windows
 from logpulse.streaming.listener import EventRecorder
-from logpulse.streaming.sinks import MergeByKey, PublishedTable, read_partitioned, write_batch_partition
+from logpulse.streaming.sinks import (MergeByKey, PublishedTable, read_partitioned, write_batch_partition,
+                                     write_small_batch)
 
 WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "1 minute"
@@ -439,12 +440,13 @@ def start_batch_line_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                          StructField("batch_id", LongType())])
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        counts = batch_df.groupBy("file_name").agg(F.count(F.lit(1)).alias("count"))
-        write_batch_partition(counts, out_dir, batch_id)
+        # One row per file of the batch: few enough to bring to the driver and store directly.
+        counts = batch_df.groupBy("file_name").agg(F.count(F.lit(1)).alias("count")).collect()
+        write_small_batch(spark, [tuple(r) for r in counts], ["file_name", "count"], out_dir, batch_id)
 
     query = _start(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
                    _query_name("batch_line_counts"), drain, interval)
-    return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema)
+    return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema, fmt="json")
                       .select("batch_id", "file_name", "count"))
 
 
@@ -456,12 +458,12 @@ def start_batch_file_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                          StructField("batch_id", LongType())])
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        counts = batch_df.agg(F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"))
-        write_batch_partition(counts, out_dir, batch_id)
+        counts = batch_df.agg(F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines")).first()
+        write_small_batch(spark, [tuple(counts)], ["files", "lines"], out_dir, batch_id)
 
     query = _start(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
                    _query_name("batch_file_counts"), drain, interval)
-    return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema)
+    return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema, fmt="json")
                       .select("batch_id", "files", "lines"))
 
 
@@ -550,13 +552,12 @@ def queue_stream_job(spark: SparkSession, queue_dir: str, n_batches: int, out_di
         # A distributed top-k; the k kept rows are small enough to rank and print locally.
         first = batch.orderBy(F.col(order_col).asc()).limit(preview_rows).collect()
         rows = [(*row, rank) for rank, row in enumerate(first, start=1)]
-        preview = spark.createDataFrame(rows, preview_schema)
         if show:
             print(f"batch {tick}")
             for row in rows:
                 print("  ", *row)
-        write_batch_partition(preview, out_dir, tick)
+        write_small_batch(spark, rows, preview_schema.fieldNames(), out_dir, tick)
 
     run_ticks(spark, n_batches, each_batch, checkpoint_dir, interval)
     schema = StructType(fields + [StructField("rank", IntegerType()), StructField("batch_id", LongType())])
-    return read_partitioned(spark, out_dir, schema)
+    return read_partitioned(spark, out_dir, schema, fmt="json")

@@ -35,12 +35,32 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, col: str = BA
      .option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def write_small_batch(spark: SparkSession, rows, columns, path: str, batch_id: int,
+                      col: str = BATCH_ID) -> None:
+    """Store a few rows already on the driver as the ``col=batch_id`` partition of ``path``.
+
+    For per-batch results of a handful of rows (a preview, a count): one
+    JSON-lines file written through the Hadoop file system API, replaced on
+    a rerun, with no Spark job.  Read back with ``read_partitioned(..., fmt="json")``.
+    """
+    import json
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{col}={int(batch_id)}/part-00000.json")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    text = "".join(json.dumps(dict(zip(columns, row)), ensure_ascii=False) + "\n" for row in rows)
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """A table written by batch partitions; empty with ``schema`` when nothing was written yet."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def memory_sink(sdf: DataFrame, name: str, mode: str = "complete", checkpoint_dir: str | None = None):
