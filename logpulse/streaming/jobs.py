@@ -12,14 +12,15 @@ counts no input twice.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (IntegerType, LongType, MapType, StringType,
-                               StructField, StructType, TimestampType, DoubleType)
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, MapType, StringType,
+                               StructField, StructType, TimestampType)
 
 from logpulse.functions.jsonlog import parse_weblog_lines
 from logpulse.functions.requests import CONTENT_EXTENSIONS
@@ -67,7 +68,6 @@ def _start(writer, checkpoint: str, name: str, drain: bool, interval: str | None
 
 
 def _query_name(base: str) -> str:
-    import uuid
     return f"{base}_{uuid.uuid4().hex[:8]}"
 
 
@@ -216,7 +216,7 @@ def start_url_window_counts_merge(lines: DataFrame, out_dir: str, checkpoint_dir
     spark = lines.sparkSession
     events = content_url_events(parse_lines(lines)).select("request", "timestamp")
     sink = MergeByKey(spark, out_dir, "window_day", _window_partials(size, slide), _sum_counts,
-                      StructType(URL_WINDOW_SCHEMA.fields + [StructField("window_day", TimestampType())]))
+                      StructType(URL_WINDOW_SCHEMA.fields + [StructField("window_day", DateType())]))
     query = _start(events.writeStream.foreachBatch(sink), checkpoint_dir,
                    _query_name("url_window_counts_merge"), drain, interval)
     return RunningJob([query], lambda: sink.read().select("request", "window_start", "window_end", "count"))
