@@ -17,7 +17,7 @@ from logpulse.functions.jsonlog import parse_weblog_lines
 from logpulse.plans.access_log import SQL_EVENT_TIME_OF
 from logpulse.plans.metrics import GRAPHITE_LINE_PARSE_SQL, METRIC_PATH_LABELS_SQL
 from logpulse.plans.telemetry import QUERY_LIFECYCLE_RUNS_SQL, STREAMING_PROGRESS_GAUGES_SQL
-from logpulse.session import work_dir
+from logpulse.session import session_settings, stream_partitions, work_dir
 from logpulse.sources.generators import queue_positions
 from logpulse.streaming import jobs
 from logpulse.tables import read_table, read_table_stream
@@ -44,61 +44,72 @@ def parse_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "feed-invalid-lines")
-    return jobs.start_invalid_line_quarantine(feed_stream(spark, data_dir), out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_invalid_line_quarantine(feed_stream(spark, data_dir), out, cp).wait().result()
 
 
 def url_window_ranks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "urlranks")
-    job = jobs.start_url_window_ranks(feed_stream(spark, data_dir), out, cp, view_name="urlranks")
-    return job.wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        job = jobs.start_url_window_ranks(feed_stream(spark, data_dir), out, cp, view_name="urlranks")
+        return job.wait().result()
 
 
 def streaming_daily_content_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "daily-content-counts-stream")
-    return jobs.start_daily_content_counts(feed_stream(spark, data_dir), out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_daily_content_counts(feed_stream(spark, data_dir), out, cp).wait().result()
 
 
 def url_window_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "url-window-counts-merge")
-    return jobs.start_url_window_counts_merge(feed_stream(spark, data_dir), out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_url_window_counts_merge(feed_stream(spark, data_dir), out, cp).wait().result()
 
 
 def url_window_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "url-window-counts-watermarked")
-    return jobs.start_url_window_counts_watermarked(feed_stream(spark, data_dir), out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_url_window_counts_watermarked(feed_stream(spark, data_dir), out, cp).wait().result()
 
 
 def approx_url_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "url-window-counts-bounded")
-    return jobs.start_url_window_counts_bounded(feed_stream(spark, data_dir), out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_url_window_counts_bounded(feed_stream(spark, data_dir), out, cp).wait().result()
 
 
 def approx_distinct_hosts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "distinct-hosts-per-window")
-    return jobs.start_distinct_hosts_per_window(feed_stream(spark, data_dir), out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_distinct_hosts_per_window(feed_stream(spark, data_dir), out, cp).wait().result()
 
 
 def stream_interval_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "interval-line-counts")
-    return jobs.start_interval_line_counts(feed_stream(spark, data_dir), out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_interval_line_counts(feed_stream(spark, data_dir), out, cp).wait().result()
 
 
 def progress_gauges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "progress-gauges")
     events = read_table_stream(spark, data_dir, EVENTS)
-    return jobs.start_progress_gauges(events, out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_progress_gauges(events, out, cp).wait().result()
 
 
 def query_runs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "query-runs")
     events = read_table_stream(spark, data_dir, EVENTS)
-    return jobs.start_query_runs(events, out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_query_runs(events, out, cp).wait().result()
 
 
 def metric_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "metric-points")
     lines = read_table_stream(spark, data_dir, METRIC_LINES)
-    return jobs.start_metric_points(lines, out, cp).wait().result()
+    with session_settings(spark, stream_partitions(spark)):
+        return jobs.start_metric_points(lines, out, cp).wait().result()
 
 
 def _log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/logpulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block, then restore the previous values."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def stream_partitions(spark: SparkSession) -> dict[str, str]:
+    """Settings for a new stateful stream: one shuffle and state partition per core of the cluster.
+
+    A stateful query fixes its number of state partitions in its checkpoint
+    when it first starts; one per core keeps every core busy without
+    hundreds of near-empty state stores on a small cluster.
+    """
+    return {"spark.sql.shuffle.partitions": str(max(1, spark.sparkContext.defaultParallelism))}
