@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
+# Fixed origin for day numbers; sums are shifted to the observed period afterwards.
+ORIGIN = dt.date(1970, 1, 1)
+
 FORECAST_SCHEMA = StructType([
     StructField("request", StringType()),
     StructField("history_days", LongType()),
@@ -30,25 +33,36 @@ FORECAST_SCHEMA = StructType([
 
 def linear_trend_forecast(spark: SparkSession, daily: DataFrame, key_col: str = "request",
                           date_col: str = "date", hits_col: str = "hits") -> DataFrame:
-    """Forecast for the day after the last date in ``daily`` (key, date, hits)."""
-    bounds = daily.agg(F.min(date_col).alias("first"), F.max(date_col).alias("last")).first()
+    """Forecast for the day after the last date in ``daily`` (key, date, hits).
+
+    One aggregation per key collects the sums with days counted from a
+    fixed origin, plus the key's first and last dates; the period's bounds
+    then come from those per-key rows (kept in memory), so the input is
+    read once.
+    """
+    x_abs = F.datediff(F.col(date_col), F.lit(ORIGIN)).cast("double")
+    per_key = (daily.groupBy(key_col)
+               .agg(F.sum(hits_col).cast("long").alias("total_hits"),
+                    F.sum(x_abs * F.col(hits_col)).alias("sum_xy_abs"),
+                    F.min(date_col).alias("first"), F.max(date_col).alias("last"))
+               .persist())
+    bounds = per_key.agg(F.min("first").alias("first"), F.max("last").alias("last")).first()
     if bounds is None or bounds["first"] is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     first: dt.date = bounds["first"]
     last: dt.date = bounds["last"]
     days = (last - first).days + 1
+    offset = float((first - ORIGIN).days)
     sum_x = days * (days - 1) / 2.0
     sum_xx = (days - 1) * days * (2 * days - 1) / 6.0
     denom = days * sum_xx - sum_x * sum_x
-    x = F.datediff(F.col(date_col), F.lit(first)).cast("double")
-    sums = daily.groupBy(key_col).agg(F.sum(hits_col).cast("long").alias("total_hits"),
-                                      F.sum(x * F.col(hits_col)).alias("sum_xy"))
     s_y = F.col("total_hits").cast("double")
+    sum_xy = F.col("sum_xy_abs") - F.lit(offset) * s_y
     slope = (F.lit(0.0) if denom == 0
-             else (F.lit(float(days)) * F.col("sum_xy") - F.lit(sum_x) * s_y) / F.lit(denom))
+             else (F.lit(float(days)) * sum_xy - F.lit(sum_x) * s_y) / F.lit(denom))
     intercept = (s_y - slope * F.lit(sum_x)) / F.lit(float(days))
     forecast = F.greatest(intercept + slope * F.lit(float(days)), F.lit(0.0))
-    return sums.select(
+    return per_key.select(
         F.col(key_col).alias("request"),
         F.lit(days).cast("long").alias("history_days"),
         "total_hits",
