@@ -71,3 +71,27 @@ def test_approx_distinct_hosts_per_window(spark, data_dir, con):
     assert set(got) == set(exact)
     for window, n in exact.items():
         assert abs(got[window] - n) <= 0.05 * n
+
+
+def test_url_traffic_forecast_matches_brute_force(spark, data_dir, con):
+    import datetime as dt
+
+    import numpy as np
+    daily_sql = (f"SELECT url, CAST(substr(timestamp, 1, 10) AS DATE) AS d, count(*) AS n "
+                 f"FROM ({access_log.SQL_CONTENT_ROWS}) WHERE {access_log.SQL_DAY} IS NOT NULL GROUP BY 1, 2")
+    daily = con.sql(daily_sql).fetchall()
+    first = min(d for _, d, _ in daily)
+    last = max(d for _, d, _ in daily)
+    days = (last - first).days + 1
+    series = {}
+    for url, d, n in daily:
+        series.setdefault(url, np.zeros(days))[(d - first).days] += n
+    got = {r.request: r for r in access_log.url_traffic_forecast(spark, data_dir).collect()}
+    assert set(got) == set(series)
+    for url, y in series.items():
+        slope, intercept = np.polyfit(np.arange(days), y, 1)
+        row = got[url]
+        assert row.total_hits == int(y.sum())
+        assert row.trend_per_day == pytest.approx(slope, abs=1e-9)
+        assert row.forecast_hits == pytest.approx(max(0.0, intercept + slope * days), abs=1e-6)
+        assert row.forecast_date == last + dt.timedelta(days=1)
