@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.functions.once import computed_once
 from logpulse.functions.times import event_time, written_date, written_day_of_month
 from logpulse.operators import approx, binding, forecast, traffic, windows
 from logpulse.schema import RAW_ACCESS_LOG_SCHEMA
@@ -35,8 +36,8 @@ def with_event_time(df: DataFrame, out_col: str = "event_time") -> DataFrame:
 
 def content_url_events(df: DataFrame) -> DataFrame:
     """Content GET records as (request = URL, event_time), readable times only."""
-    return (traffic.content_urls(df)
-            .select("request", event_time("timestamp").alias("event_time"))
+    urls = traffic.content_urls(df)
+    return (computed_once(urls, ["request"], {"event_time": event_time("timestamp")})
             .where(F.col("event_time").isNotNull()))
 
 
@@ -177,7 +178,7 @@ def tumbling_url_counts(spark: SparkSession, data_dir: str, size: str = "5 minut
 
 def event_window_assignment(spark: SparkSession, data_dir: str, size: str = "5 minutes",
                             slide: str = "1 minute") -> DataFrame:
-    df = access_log(spark, data_dir).select("log_id", event_time("timestamp").alias("event_time"))
+    df = computed_once(access_log(spark, data_dir), ["log_id"], {"event_time": event_time("timestamp")})
     return (windows.sliding_windows(df.where(F.col("event_time").isNotNull()), "event_time", size, slide)
             .select("log_id", "event_time", "window_start", "window_end"))
 
@@ -191,7 +192,7 @@ def window_url_top_ranks(spark: SparkSession, data_dir: str, n: int = 3) -> Data
 
 
 def event_interval_counts(spark: SparkSession, data_dir: str, interval_seconds: int = 600) -> DataFrame:
-    df = access_log(spark, data_dir).select(event_time("timestamp").alias("event_time"))
+    df = computed_once(access_log(spark, data_dir), [], {"event_time": event_time("timestamp")})
     return windows.interval_counts(spark, df, "event_time", interval_seconds)
 
 
