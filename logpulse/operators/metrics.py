@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.functions.once import computed_once
+
 SECTIONS = ("gauges", "counters", "histograms", "meters", "timers")
 
 # Statistic columns of a histogram or timer, in output order.
@@ -130,12 +132,12 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     seconds = F.regexp_extract(line, METRIC_LINE, 3).try_cast("bigint")
     ok = F.coalesce(line.rlike(METRIC_LINE) & seconds.isNotNull(), F.lit(False))
     value = F.when(F.lower(value_text) == F.lit("nan"), F.lit(float("nan"))).otherwise(value_text.try_cast("double"))
-    fields = F.inline(F.array(F.struct(
-        ok.alias("ok"),
-        F.when(ok, F.regexp_extract(line, METRIC_LINE, 1)).alias("path"),
-        F.when(ok, value).alias("value"),
-        F.when(ok, F.timestamp_seconds(seconds)).alias("ts"))))
-    return lines.select("*", fields)
+    return computed_once(lines, ["*"], {
+        "ok": ok,
+        "path": F.when(ok, F.regexp_extract(line, METRIC_LINE, 1)),
+        "value": F.when(ok, value),
+        "ts": F.when(ok, F.timestamp_seconds(seconds)),
+    })
 
 
 def first_field(line: Column | str) -> Column:
