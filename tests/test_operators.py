@@ -184,3 +184,14 @@ def test_linear_trend_forecast_matches_least_squares(spark):
         assert got[key].trend_per_day == pytest.approx(slope)
         assert got[key].forecast_hits == pytest.approx(max(0.0, intercept + slope * 7))
         assert got[key].forecast_date == first + dt.timedelta(days=7)
+
+
+def test_bind_keep_policy_and_column_check(spark):
+    df = raw(spark, [(1, "h", "t", "GET / HTTP/1.0", "x", "5"), (2, "h", "t", "GET / HTTP/1.0", "200", "5")])
+    kept = {r.log_id: (r.http_reply, r.bytes) for r in binding.bind_weblog(df, "keep").collect()}
+    assert kept == {1: (None, 5), 2: (200, 5)}
+    assert binding.check_weblog_columns(df) is df
+    with pytest.raises(ValueError):
+        binding.check_weblog_columns(df.drop("bytes"))
+    with pytest.raises(ValueError):
+        binding.bind_weblog(df, "ignore")
