@@ -101,8 +101,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     digest are those of the payload they refer to.
     """
     stretch = F.floor(F.col("offset") / (8 * READ_BYTES))
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, or few small rows would share one
     placed = (index.select("file", "offset", "length").withColumn("stretch", stretch)
-              .repartition("file", "stretch").sortWithinPartitions("file", "offset").drop("stretch"))
+              .repartition(tasks, "file", "stretch").sortWithinPartitions("file", "offset").drop("stretch"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(folder)
