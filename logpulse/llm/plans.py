@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import bpe, quality, secret_scan, sharding, warc
+from logpulse.llm import bpe, line_dedup, quality, secret_scan, sharding, warc
 from logpulse.llm import token_counts as counting
 from logpulse.tables import read_table
 
@@ -56,3 +56,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into 40 shards of equal row counts."""
     return sharding.sharded(read_table(spark, data_dir, "documents"), shards=40)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 50 words and more that an earlier document already holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs, min_words=50)
