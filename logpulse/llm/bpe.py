@@ -170,6 +170,21 @@ def encoded(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colu
     return encode(F.coalesce(text, F.lit("")))
 
 
+def round_trip(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of ``ids``, as ``encoded`` gives them, and ``decoded``, the bytes they stand for.
+
+    Both steps share a worker process and its tables.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = encoder(ranks_path, pattern)
+        for texts in batches:
+            ids = [own.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": map(own.decode, ids)})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def decoded(ids: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The UTF-8 bytes that packed token ids stand for; null ids give empty bytes."""
     @F.pandas_udf("binary")

@@ -23,9 +23,9 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return digests of both with the token count."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", bpe.token_count(F.col("coded.ids")).alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

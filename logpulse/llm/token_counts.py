@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import functools
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logpulse.llm.pieces import Splitter
-from logpulse.llm.storage import saved
 
 
 class PreTokens:
@@ -61,35 +61,34 @@ def pre_tokens(tokenizer_path: str) -> PreTokens:
     return PreTokens(tokenizer_path)
 
 
-FREQUENCIES = "piece string, times bigint, doc_ids array<bigint>"
+#: A piece that so many documents of a batch share has its rows dealt to so many tasks.
+SHARED_BY, DEALT_TO = 1000, 16
 
 
 def pre_token_frequencies(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """How often each pre-token occurs in each document.
+    """``piece, known, doc_ids``: which documents hold a pre-token, once for each time it occurs.
 
-    Documents with the same frequency of a pre-token share a row for each batch
-    of documents.  Pre-tokens that are a token of the vocabulary (a fixed table
-    that every task holds) are summed at once, in rows with a null piece.
+    There is a row for each distinct pre-token of a batch of documents.  Pre-tokens
+    that are a token of the vocabulary (a fixed table that every task holds) are
+    summed at once: rows with a null piece list documents with ``known`` such tokens.
     """
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = pre_tokens(tokenizer_path)
         single = cut.single
         for batch in batches:
-            found: dict[tuple[str | None, int], list[int]] = defaultdict(list)
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                pieces = Counter(cut(text))
-                known = 0
-                for piece, times in pieces.items():
-                    if piece in single:
-                        known += times
-                    else:
-                        found[piece, times].append(doc_id)
-                if known:
-                    found[None, known].append(doc_id)
-            yield pd.DataFrame([(piece, times, ids) for (piece, times), ids in found.items()],
-                               columns=["piece", "times", "doc_ids"])
-
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(frequencies, FREQUENCIES)
+            found: dict[str | int, list[int]] = defaultdict(list)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                pieces = cut(text.as_py())
+                unknown = [piece for piece in pieces if piece not in single]
+                for piece in unknown:
+                    found[piece].append(doc_id)
+                found[len(pieces) - len(unknown)].append(doc_id)
+            yield pa.record_batch({
+                "piece": pa.array([key if isinstance(key, str) else None for key in found], pa.string()),
+                "known": pa.array([None if isinstance(key, str) else key for key in found], pa.int64()),
+                "doc_ids": pa.array(list(found.values()), pa.list_(pa.int64()))})
+
+    return docs.mapInArrow(frequencies, "piece string, known bigint, doc_ids array<bigint>")
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
@@ -97,24 +96,33 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null and
     empty texts have 0 tokens.  Rows that share a ``doc_id`` are counted together,
-    as parts of one document.  Names of special tokens inside a text count as that
-    token.  ``tokenizer_path`` (a ``tokenizers`` file) must exist on every machine.
+    as parts of one document; rows without one are left out.  Names of special tokens
+    inside a text count as that token.  ``tokenizer_path`` (a ``tokenizers`` file) must
+    exist on every machine.
+
+    Frequencies are dealt out by pre-token and sorted, so that the task that holds a
+    pre-token encodes it once and joins the count to all its documents.  One that
+    very many documents share is spread over ``DEALT_TO`` tasks.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    frequencies = saved(pre_token_frequencies(docs, tokenizer_path), "pre-tokens")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    spread = F.when(F.col("piece").isNull() | (F.size("doc_ids") >= SHARED_BY), F.xxhash64(F.element_at("doc_ids", 1)) % DEALT_TO)
+    frequencies = pre_token_frequencies(docs, tokenizer_path).repartition("piece", spread).sortWithinPartitions("piece")
 
-    @F.pandas_udf("bigint")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = pre_tokens(tokenizer_path).count
-        for pieces in batches:
-            yield pd.Series(count(pieces.tolist()), dtype="int64")
-
-    unknown = frequencies.where("piece IS NOT NULL")
-    pieces = unknown.select("piece").distinct().withColumn("tokens", tokens("piece"))
-    parts = unknown.join(pieces, "piece").select(F.explode("doc_ids").alias("doc_id"), (F.col("times") * F.col("tokens")).alias("n"))
-    known = frequencies.where("piece IS NULL").select(F.explode("doc_ids").alias("doc_id"), F.col("times").alias("n"))
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("b"), F.lit(0).cast("bigint").alias("n"))
-    zero = F.lit(0).cast("bigint").alias("b")
-    return (sizes.unionByName(known.select("doc_id", zero, "n")).unionByName(parts.select("doc_id", zero, "n"))
-            .groupBy("doc_id").agg(F.sum("b").alias("n_bytes"), F.sum("n").alias("n_tokens"))
+        known: dict[str, int] = {}
+        for batch in batches:
+            pieces = batch["piece"].drop_null().to_pylist()
+            new = [piece for piece in dict.fromkeys(pieces) if piece not in known]
+            known = {piece: known[piece] for piece in pieces[:1] if piece in known} | dict(zip(new, count(new)))
+            each = batch["known"].fill_null(0).to_numpy(zero_copy_only=False).copy()
+            each[batch["piece"].is_valid().to_numpy(zero_copy_only=False)] = [known[piece] for piece in pieces]
+            doc_ids, place = np.unique(batch["doc_ids"].flatten().to_numpy(), return_inverse=True)
+            tokens = np.repeat(each, batch["doc_ids"].value_lengths().to_numpy())
+            yield pa.record_batch({"doc_id": doc_ids, "n": np.bincount(place, tokens, len(doc_ids)).astype(np.int64)})
+
+    nothing = F.lit(0).cast("bigint")
+    sizes = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("bytes"), nothing.alias("n"))
+    parts = frequencies.mapInArrow(counted, "doc_id bigint, n bigint").select("doc_id", nothing.alias("bytes"), "n")
+    return (sizes.union(parts).groupBy("doc_id").agg(F.sum("bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
