@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import bpe, line_dedup, quality, secret_scan, sharding, warc
+from logpulse.llm import bpe, decontamination, line_dedup, neighbours, ngram_join, quality, secret_scan, sharding, warc
 from logpulse.llm import token_counts as counting
 from logpulse.tables import read_table
 
@@ -62,3 +62,18 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document already holds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs, min_words=50)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), query_every=20, k=20)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85 % of their four-word shingles."""
+    return ngram_join.ngram_groups(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontamination.leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
