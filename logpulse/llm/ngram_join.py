@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from logpulse.llm.graph import components
 from logpulse.llm.storage import saved
 
-#: A token is frequent from so many documents on; the table of frequent tokens has so many entries at most.
-FREQUENT, FREQUENT_TOKENS = 20, 1_000_000
+#: A token is frequent if more documents than this start with it, or than it takes for a table of so many tokens.
+FREQUENT, FREQUENT_TOKENS = 4, 1_000_000
 #: Longer documents index frequent tokens one by one, as their pairs would be too many.
 PAIRED_TOKENS = 400
 #: Words whose hashes a worker remembers at most.
@@ -90,10 +90,12 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     size = F.size("tokens")
     first = F.slice("tokens", 1, size - F.ceil(size * percent / 100).cast("int") + 2)
     counts = saved(sets.select(F.explode(first).alias("token")).groupBy("token").count(), "token-counts")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") > max(FREQUENT, total // FREQUENT_TOKENS)).orderBy("count", "token").toPandas()["token"].to_numpy(np.int32)
+    often = np.array([tuple(row) for row in counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy("count").collect()], dtype=np.int64).reshape(-1, 2)
+    beyond = often[:, 1].sum() - often[:, 1].cumsum()  # tokens above each count
+    limit = max([FREQUENT, *often[beyond > FREQUENT_TOKENS, 0] + 1])
+    frequent = counts.where(F.col("count") > int(limit)).orderBy("count", "token").select("token").toArrow()["token"].to_numpy()
     order = np.argsort(frequent)
-    table = sets.sparkSession.sparkContext.broadcast((frequent[order], order))  # at most total / (total / FREQUENT_TOKENS) entries
+    table = sets.sparkSession.sparkContext.broadcast((frequent[order], order))  # FREQUENT_TOKENS entries at most
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = table.value

@@ -96,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample_row
         return pd.Series([features(text) for text in texts], dtype=object)
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most sample_rows narrow rows
-            .select("quality", featured("text").alias("values")).toPandas())
+            .select("quality", featured("text").alias("values")).toArrow().to_pandas())
     values = np.array(rows["values"].tolist(), dtype=float).reshape(len(rows), len(features("")))
     order = np.lexsort([*values.T, rows["quality"]])  # rows arrive in any order
     return fit(values[order], rows["quality"].to_numpy()[order], threshold)
