@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.functions.jsonlog import json_document
 from logpulse.functions.once import computed_once
 
 SECTIONS = ("gauges", "counters", "histograms", "meters", "timers")
@@ -47,6 +48,8 @@ PATH_PREFIXES = ("prod.weblab.", "weblab.")
 
 # A plaintext metric value: a decimal number, or 'nan' in any case.
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+# The last epoch second that a timestamp of microseconds can hold.
+LAST_SECOND = (2**63 - 1) // 1_000_000
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
@@ -55,7 +58,7 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 def snapshot_document(document: Column | str) -> Column:
     """The snapshot parsed as a VARIANT after its leading comment lines; null if invalid."""
     document = F.col(document) if isinstance(document, str) else document
-    return F.try_parse_json(F.regexp_replace(document, LEADING_COMMENTS, ""))
+    return json_document(F.regexp_replace(document, LEADING_COMMENTS, ""))
 
 
 def is_json_number(value: Column) -> Column:
@@ -124,7 +127,8 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     A line is well formed when, trimmed of white space, it splits on runs
     of white space into exactly a path, a decimal or 'nan' value and an
-    integer of epoch seconds (that fits 64 bits).  Malformed lines get
+    integer of epoch seconds (that fits 64 bits; beyond the range of
+    timestamps ``ts`` is null).  Malformed lines get
     ``ok = false`` and nulls.  One regex decides and captures the fields.
     """
     line = F.col(line_col)
@@ -136,7 +140,7 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "ok": ok,
         "path": F.when(ok, F.regexp_extract(line, METRIC_LINE, 1)),
         "value": F.when(ok, value),
-        "ts": F.when(ok, F.timestamp_seconds(seconds)),
+        "ts": F.when(ok & seconds.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds)),
     })
 
 

@@ -69,13 +69,3 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def stream_partitions(spark: SparkSession) -> dict[str, str]:
-    """Settings for a new stateful stream: one shuffle and state partition per core of the cluster.
-
-    A stateful query fixes its number of state partitions in its checkpoint
-    when it first starts; one per core keeps every core busy without
-    hundreds of near-empty state stores on a small cluster.
-    """
-    return {"spark.sql.shuffle.partitions": str(max(1, spark.sparkContext.defaultParallelism))}

@@ -43,14 +43,17 @@ class RunningJob:
     result: Callable[[], DataFrame]
     on_finish: list[Callable[[], None]] = field(default_factory=list)
 
-    def wait(self, timeout_s: float | None = 3600) -> RunningJob:
-        for query in self.queries:
-            finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-            if finished is False:
-                self.stop()
-                raise TimeoutError(f"query {query.name or query.id} still running after {timeout_s} s")
-        for action in self.on_finish:
-            action()
+    def wait(self, timeout_s: float | None = None) -> RunningJob:
+        """Wait for all queries, without a limit unless one is given; the closing actions run even if one failed."""
+        try:
+            for query in self.queries:
+                finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+                if finished is False:
+                    raise TimeoutError(f"query {query.name or query.id} still running after {timeout_s} s")
+        finally:
+            self.stop()
+            for action in self.on_finish:
+                action()
         return self
 
     def stop(self) -> None:
@@ -478,7 +481,7 @@ def start_replay_sink(lines: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def run_ticks(spark: SparkSession, n_batches: int, each_batch: Callable[[int], None],
-              checkpoint_dir: str, interval: str | None = None, timeout_s: float = 3600) -> None:
+              checkpoint_dir: str, interval: str | None = None, timeout_s: float | None = None) -> None:
     """Run ``each_batch(tick)`` for micro-batches 0..n_batches-1 of a ticking stream, then stop.
 
     Ticks come on a processing-time cadence (``interval``), idle or not; a

@@ -30,5 +30,5 @@ def run_stream(writer: DataStreamWriter, interval: str | None = None, drain: boo
     return query
 
 
-def drain(writer: DataStreamWriter, timeout_s: float | None = 3600) -> StreamingQuery:
+def drain(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     return run_stream(writer, drain=True, timeout_s=timeout_s)
