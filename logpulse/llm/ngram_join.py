@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from logpulse.llm.graph import components
 from logpulse.llm.storage import saved
 
-#: A token is frequent if more documents than this start with it, or than it takes for a table of so many tokens.
+#: A token is frequent if more documents than this hold it, or than it takes for a table of so many tokens.
 FREQUENT, FREQUENT_TOKENS = 4, 1_000_000
+#: Tokens that one group adds up at a time.
+RANGE_TOKENS = 1_000_000
 #: Longer documents index frequent tokens one by one, as their pairs would be too many.
 PAIRED_TOKENS = 400
 #: Words whose hashes a worker remembers at most.
@@ -85,11 +87,43 @@ def _prefix(n, percent: int, extra: int):
     return n - -(-n * percent // 100) + extra
 
 
+def _frequent_tokens(sets: DataFrame) -> DataFrame:
+    """``token, count``: tokens that more than ``FREQUENT`` sets hold.
+
+    Tasks add up their own tokens first and deal them out in ranges of about
+    ``RANGE_TOKENS``.  Copies count once in a task; more would only change the order.
+    """
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    bits = min(20, (total // RANGE_TOKENS).bit_length())
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
+        for batch in batches:
+            fresh = []
+            for i, set_id in enumerate(batch["set_id"].to_pylist()):
+                if set_id not in seen:
+                    seen.add(set_id)
+                    fresh.append(i)
+            tokens, counts = np.unique(batch["tokens"].take(pa.array(fresh, pa.int64())).flatten().to_numpy(), return_counts=True)
+            ranges = tokens.astype(np.int64) + (1 << 31) >> 32 - bits
+            starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+            ends = pa.array([*starts, len(tokens)], pa.int32())
+            yield pa.record_batch({"range": pa.array(ranges[starts], pa.int64()), "tokens": pa.ListArray.from_arrays(ends, pa.array(tokens)),
+                                   "counts": pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32)))})
+
+    def added(table: pa.Table) -> pa.Table:
+        tokens, place = np.unique(table["tokens"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        counts = np.bincount(place, table["counts"].combine_chunks().flatten().to_numpy(), len(tokens)).astype(np.int64)
+        often = counts > FREQUENT
+        return pa.table({"token": tokens[often], "count": counts[often]})
+
+    return (sets.select("set_id", "tokens").mapInArrow(tallies, "range bigint, tokens array<int>, counts array<int>")
+            .groupBy("range").applyInArrow(added, "token int, count bigint"))
+
+
 def _index(sets: DataFrame, percent: int) -> DataFrame:
     """``key, set_id, n, leader``: sets that share an index entry with another one."""
-    size = F.size("tokens")
-    first = F.slice("tokens", 1, size - F.ceil(size * percent / 100).cast("int") + 2)
-    counts = saved(sets.select(F.explode(first).alias("token")).groupBy("token").count(), "token-counts")
+    counts = saved(_frequent_tokens(sets), "frequent-tokens")
     often = np.array([tuple(row) for row in counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy("count").collect()], dtype=np.int64).reshape(-1, 2)
     beyond = often[:, 1].sum() - often[:, 1].cumsum()  # tokens above each count
     limit = max([FREQUENT, *often[beyond > FREQUENT_TOKENS, 0] + 1])
