@@ -82,9 +82,9 @@ def ngram_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id bigint, n bigint, set_id bigint, tokens array<int>")
 
 
-def _prefix(n, percent: int, extra: int):
-    """Tokens among which two similar sets of about ``n`` share ``extra``."""
-    return n - -(-n * percent // 100) + extra
+def _possible(a, b, n_a, n_b, percent: int):
+    """Whether sets of ``n_a`` and ``n_b`` tokens that share ``a`` and ``b`` at most can be similar."""
+    return (100 + percent) * F.least(a, b) >= percent * (n_a + n_b)
 
 
 def _frequent_tokens(sets: DataFrame) -> DataFrame:
@@ -122,7 +122,12 @@ def _frequent_tokens(sets: DataFrame) -> DataFrame:
 
 
 def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, set_id, n, leader``: sets that share an index entry with another one."""
+    """``key, set_id, n, most, short, leader``: sets that share an index entry with another one.
+
+    If an entry is the first thing two sets share, they share no more than ``most`` of
+    either.  The smaller of two similar sets then has ``most`` close to its size
+    (``short``), so entries without such a set are left out, and it leads the others.
+    """
     counts = saved(_frequent_tokens(sets), "frequent-tokens")
     often = np.array([tuple(row) for row in counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy("count").collect()], dtype=np.int64).reshape(-1, 2)
     beyond = often[:, 1].sum() - often[:, 1].cumsum()  # tokens above each count
@@ -135,7 +140,7 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
         known, ranks = table.value
         seen = set()  # a task indexes copies once
         for batch in batches:
-            keys, owners, sizes = [], [], []
+            keys, owners, sizes, most = [], [], [], []
             for set_id, n, tokens in zip(batch["set_id"].to_pylist(), batch["n"].to_pylist(), batch["tokens"]):
                 if set_id in seen:
                     continue
@@ -143,26 +148,32 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
                 own = tokens.values.to_numpy()
                 place = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
                 common = known[place] == own if len(known) else np.zeros(len(own), bool)
-                length = _prefix(len(own), percent, 2)
+                length = n - -(-n * percent // 100) + 2  # similar sets share two tokens among these
                 rare = own[~common][:length].astype(np.int64)
                 often = ranks[place[common]] if len(known) else np.zeros(0, np.int64)
                 often = np.sort(often)[:length - len(rare)]
-                found = [rare]
+                found, shared = [rare], [n - np.arange(len(rare))]
+                places = len(rare) + np.arange(len(often))
                 if len(own) <= PAIRED_TOKENS and len(often) > 1:
                     a, b = np.triu_indices(len(often), 1)
                     found.append((1 << 40) + often[a] * (1 << 20) + often[b])
+                    shared.append(n - places[b] + 1)
                 if len(own) > PAIRED_TOKENS * percent // 100:  # of similar sets both are in one of the ranges
                     found.append((1 << 41) + often)
+                    shared.append(n - places)
                 keys += found
+                most += shared
                 owners.append(np.full(sum(map(len, found)), set_id))
                 sizes.append(np.full(sum(map(len, found)), n))
-            joined = [np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (keys, owners, sizes)]
-            yield pa.record_batch(dict(zip(("key", "set_id", "n"), joined)))
+            joined = [np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (keys, owners, sizes, most)]
+            yield pa.record_batch(dict(zip(("key", "set_id", "n", "most"), joined)))
 
     key = Window.partitionBy("key")
-    return (sets.where("n > 0").select("set_id", "n", "tokens").mapInArrow(entries, "key bigint, set_id bigint, n bigint")
-            .withColumn("leader", F.min(F.struct("set_id", "n")).over(key)).withColumn("last", F.max("set_id").over(key))
-            .where("leader.set_id != last").drop("last").distinct())
+    return (sets.where("n > 0").select("set_id", "n", "tokens").mapInArrow(entries, "key bigint, set_id bigint, n bigint, most bigint")
+            .withColumn("short", _possible(F.col("most"), F.col("most"), F.col("n"), F.col("n"), percent))
+            .withColumn("leader", F.min(F.when(F.col("short"), F.struct("set_id", "n", "most"))).over(key))
+            .withColumn("first", F.min("set_id").over(key)).withColumn("last", F.max("set_id").over(key))
+            .where("leader IS NOT NULL AND first != last").drop("first", "last").distinct())
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,23 +192,27 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     links.  ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     Documents without words (null, empty, blank) are linked with nothing.
     """
+    if not 67 <= percent <= 100:
+        raise ValueError("percent must lie between 67 and 100: less similar texts may share a single n-gram")
     sets = saved(ngram_sets(docs, size), "ngram-sets")
     index = saved(_index(sets, percent), "ngram-index")
     wanted = saved(sets.select("set_id", "tokens").join(index.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
-    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     pairs = (index.where(F.col("set_id") != F.col("leader.set_id"))
-             .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))
-             .where(near(F.col("n_a"), F.col("n_b"))).distinct())
+             .where(_possible(F.col("leader.most"), F.col("most"), F.col("leader.n"), F.col("n"), percent))
+             .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b")).distinct())
     links = saved(_similar(pairs, wanted, percent), "leader-links")
     labels = components(links)
     # What an entry still holds apart: sets outside their leader's group, against all others there.
     labelled = (index.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
                 .join(labels.select(F.col("node").alias("l"), F.col("label").alias("leading")), F.col("leader.set_id") == F.col("l"), "left")
-                .select("key", "set_id", "n", "label", F.coalesce("leading", "leader.set_id").alias("leading"), F.col("leader.set_id").alias("leader")))
-    outside = labelled.where("label != leading").select("key", F.col("set_id").alias("x"), F.col("n").alias("m"), F.col("label").alias("other"))
+                .select("key", "set_id", "n", "most", "short", "label", F.coalesce("leading", "leader.set_id").alias("leading"), F.col("leader.set_id").alias("leader")))
+    partners = F.when(F.col("short"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))  # one of two is short
+    outside = labelled.where("label != leading").select("key", F.col("set_id").alias("x"), F.col("n").alias("m"), F.col("most").alias("most_x"),
+                                                        F.col("label").alias("other"), F.explode(partners).alias("short"))
     ends = F.when(F.col("x") < F.col("set_id"), F.struct(F.col("x").alias("a"), F.col("set_id").alias("b"), F.col("m").alias("n_a"), F.col("n").alias("n_b"))) \
         .otherwise(F.struct(F.col("set_id").alias("a"), F.col("x").alias("b"), F.col("n").alias("n_a"), F.col("m").alias("n_b")))
-    apart = (outside.join(labelled, "key").where((F.col("other") != F.col("label")) & (F.col("set_id") != F.col("leader")) & near(F.col("m"), F.col("n")))
+    apart = (outside.join(labelled, ["key", "short"]).where((F.col("other") != F.col("label")) & (F.col("set_id") != F.col("leader"))
+                                                            & _possible(F.col("most_x"), F.col("most"), F.col("m"), F.col("n"), percent))
              .select(ends.alias("p")).select("p.*").distinct())
     labels = components(links.union(_similar(apart, wanted, percent)))
     members = (sets.select("doc_id", "n", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
