@@ -8,7 +8,7 @@ indexed as pairs (k = 2).  Documents that meet in the index are compared exactly
 
 Only groups are wanted, so documents are first compared with one leader of each index
 entry.  What an entry then still holds apart is compared in full: no link between
-groups is lost, and the copies within a group never meet pairwise.
+groups is lost, and the copies within a group do not all meet pairwise.
 """
 
 from __future__ import annotations
@@ -122,11 +122,11 @@ def _frequent_tokens(sets: DataFrame) -> DataFrame:
 
 
 def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, set_id, n, most, short, leader``: sets that share an index entry with another one.
+    """``key, set_id, n, most, short, label``: sets that share an index entry with another one.
 
     If an entry is the first thing two sets share, they share no more than ``most`` of
     either.  The smaller of two similar sets then has ``most`` close to its size
-    (``short``), so entries without such a set are left out, and it leads the others.
+    (``short``), so entries without such a set are left out.  Each set is its own group yet.
     """
     counts = saved(_frequent_tokens(sets), "frequent-tokens")
     often = np.array([tuple(row) for row in counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy("count").collect()], dtype=np.int64).reshape(-1, 2)
@@ -171,9 +171,26 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     key = Window.partitionBy("key")
     return (sets.where("n > 0").select("set_id", "n", "tokens").mapInArrow(entries, "key bigint, set_id bigint, n bigint, most bigint")
             .withColumn("short", _possible(F.col("most"), F.col("most"), F.col("n"), F.col("n"), percent))
-            .withColumn("leader", F.min(F.when(F.col("short"), F.struct("set_id", "n", "most"))).over(key))
+            .withColumn("label", F.col("set_id")).withColumn("usable", F.max("short").over(key))
             .withColumn("first", F.min("set_id").over(key)).withColumn("last", F.max("set_id").over(key))
-            .where("leader IS NOT NULL AND first != last").drop("first", "last").distinct())
+            .where("usable AND first != last").drop("usable", "first", "last").distinct())
+
+
+def _still_apart(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """The index under new group labels (``node, label``), without entries that hold one group only."""
+    key = Window.partitionBy("key")
+    return (index.drop("label").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+            .withColumn("first", F.min("label").over(key)).withColumn("last", F.max("label").over(key)).where("first != last")
+            .select(index.columns))
+
+
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of ``x`` and ``y`` (index rows) that are in different groups and can be similar."""
+    a, b = F.least("x", "y"), F.greatest("x", "y")
+    return (met.where(F.col("x.label") != F.col("y.label"))
+            .where(_possible(F.col("x.most"), F.col("y.most"), F.col("x.n"), F.col("y.n"), percent))
+            .select(F.struct("x.set_id", "x.n").alias("x"), F.struct("y.set_id", "y.n").alias("y"))
+            .select(a["set_id"].alias("a"), b["set_id"].alias("b"), a["n"].alias("n_a"), b["n"].alias("n_b")).distinct())
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -197,24 +214,17 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     sets = saved(ngram_sets(docs, size), "ngram-sets")
     index = saved(_index(sets, percent), "ngram-index")
     wanted = saved(sets.select("set_id", "tokens").join(index.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
-    pairs = (index.where(F.col("set_id") != F.col("leader.set_id"))
-             .where(_possible(F.col("leader.most"), F.col("most"), F.col("leader.n"), F.col("n"), percent))
-             .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b")).distinct())
-    links = saved(_similar(pairs, wanted, percent), "leader-links")
-    labels = components(links)
-    # What an entry still holds apart: sets outside their leader's group, against all others there.
-    labelled = (index.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-                .join(labels.select(F.col("node").alias("l"), F.col("label").alias("leading")), F.col("leader.set_id") == F.col("l"), "left")
-                .select("key", "set_id", "n", "most", "short", "label", F.coalesce("leading", "leader.set_id").alias("leading"), F.col("leader.set_id").alias("leader")))
+    key, row = Window.partitionBy("key"), F.struct("set_id", "n", "most", "label")
+    # The set with the fewest tokens of its own leads: it is nearest to what the others were copied from.
+    order = F.when(F.col("short"), F.struct(F.col("n") - F.col("most"), F.col("set_id")))
+    met = index.select(row.alias("x"), F.min_by(row, order).over(key).alias("y"))
+    links = saved(_similar(_pairs(met, percent), wanted, percent), "links")
+    index = saved(_still_apart(index, components(links)), "still-apart")
     partners = F.when(F.col("short"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))  # one of two is short
-    outside = labelled.where("label != leading").select("key", F.col("set_id").alias("x"), F.col("n").alias("m"), F.col("most").alias("most_x"),
-                                                        F.col("label").alias("other"), F.explode(partners).alias("short"))
-    ends = F.when(F.col("x") < F.col("set_id"), F.struct(F.col("x").alias("a"), F.col("set_id").alias("b"), F.col("m").alias("n_a"), F.col("n").alias("n_b"))) \
-        .otherwise(F.struct(F.col("set_id").alias("a"), F.col("x").alias("b"), F.col("n").alias("n_a"), F.col("m").alias("n_b")))
-    apart = (outside.join(labelled, ["key", "short"]).where((F.col("other") != F.col("label")) & (F.col("set_id") != F.col("leader"))
-                                                            & _possible(F.col("most_x"), F.col("most"), F.col("m"), F.col("n"), percent))
-             .select(ends.alias("p")).select("p.*").distinct())
-    labels = components(links.union(_similar(apart, wanted, percent)))
+    outside = (index.withColumn("largest", F.mode("label").over(key)).where("label != largest")
+               .select("key", row.alias("x"), F.explode(partners).alias("short")))
+    met = outside.join(index.select("key", "short", row.alias("y")), ["key", "short"])
+    labels = components(links.union(_similar(_pairs(met, percent), wanted, percent)))
     members = (sets.select("doc_id", "n", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("label", F.coalesce("label", "set_id")))
     smallest = members.groupBy("label").agg(F.min("doc_id").alias("least"))
