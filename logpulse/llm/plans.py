@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import bpe, decontamination, line_dedup, neighbours, ngram_join, quality, secret_scan, sharding, warc
+from logpulse.llm import bpe, centroids, decontamination, line_dedup, neighbours, ngram_join, quality, secret_scan, sharding, warc
 from logpulse.llm import token_counts as counting
 from logpulse.tables import read_table
 
@@ -77,3 +77,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return decontamination.leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all vectors into 16 clusters, after three rounds of moving their centroids."""
+    return centroids.clustered(read_table(spark, data_dir, "embeddings"), clusters=16, rounds=3)
