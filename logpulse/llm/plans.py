@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import bpe, centroids, decontamination, line_dedup, neighbours, ngram_join, quality, secret_scan, sharding, warc
+from logpulse.llm import bpe, centroids, decontamination, line_dedup, neighbours, ngram_join, quality, secret_scan, sharding, simhash, warc
 from logpulse.llm import token_counts as counting
 from logpulse.tables import read_table
 
@@ -82,3 +82,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all vectors into 16 clusters, after three rounds of moving their centroids."""
     return centroids.clustered(read_table(spark, data_dir, "embeddings"), clusters=16, rounds=3)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose fingerprints of four-word shingles differ in four bits at most."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"), size=4, distance=4)
