@@ -5,13 +5,15 @@ bits.  Runs of them form the index's nodes.  A node holds the bits that all its
 share, less those that its parent holds already, so a search adds up differences on its
 way down and drops a whole node once they exceed the limit.
 
-With at most d differing bits, one of d + 1 bit blocks is equal in both fingerprints.  The
-index's top nodes share (part of) one block, and Spark deals the fingerprints out to them.
+With at most d differing bits, one of d + 1 blocks of bits is equal in both fingerprints.
+The index's top nodes share such a block (two blocks of d + 2 in a larger index, and so on),
+and Spark deals the fingerprints out to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from logpulse.llm.graph import components
 from logpulse.llm.storage import saved
 
 #: Children of a node, and fingerprints that a top node holds on average.
-FANOUT, TOP = 16, 2048
+FANOUT, TOP = 4, 256
 #: Shingles hashed and fingerprints searched for at a time.
 SHINGLES, QUERIES = 1 << 16, 1024
 BITS = 64
@@ -116,12 +118,22 @@ class GrayIndex:
         self.group = parent[self.group]
 
 
+def top_masks(distance: int, depth: int) -> list[int]:
+    """Masks of ``depth`` bits, as signed numbers: codes with at most ``distance`` differing bits are equal under one of them.
+
+    Of ``distance + n`` blocks of bits ``n`` stay equal; deeper masks take more such blocks.
+    """
+    equal = 1
+    while depth > equal * (BITS // (distance + equal)):
+        equal += 1
+    blocks = np.array_split(np.arange(BITS), distance + equal)
+    masks = [sum(1 << int(bit) for bit in np.concatenate(chosen)[:depth]) for chosen in combinations(blocks, equal)]
+    return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
+
+
 def _links(codes: DataFrame, distance: int) -> DataFrame:
     """Links ``a, b`` that connect all ``code`` values with at most ``distance`` differing bits, directly or through others."""
-    widths = [len(part) for part in np.array_split(np.arange(BITS), distance + 1)]
-    depth = min(min(widths), max(0, codes.count() // TOP).bit_length())  # bits of a block that a top node shares
-    starts = np.cumsum(widths) - widths
-    tops = [F.shiftrightunsigned(F.shiftleft("code", int(start)), BITS - depth) if depth else F.lit(0).cast("bigint") for start in starts]
+    tops = [F.col("code").bitwiseAND(F.lit(mask)) for mask in top_masks(distance, (codes.count() // TOP).bit_length())]
 
     def near(table: pa.Table) -> pa.Table:
         index = GrayIndex(table["code"].to_numpy().view(np.uint64), distance)
@@ -129,8 +141,8 @@ def _links(codes: DataFrame, distance: int) -> DataFrame:
         a, b = index.codes.view(np.int64), index.codes[first].view(np.int64)
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    return (codes.select("code", F.posexplode(F.array(*tops)).alias("block", "top"))
-            .groupBy("block", "top").applyInArrow(near, "a bigint, b bigint"))
+    return (codes.select("code", F.posexplode(F.array(*tops)).alias("mask", "top"))
+            .groupBy("mask", "top").applyInArrow(near, "a bigint, b bigint"))
 
 
 def simhash_groups(docs: DataFrame, size: int = 5, distance: int = 4) -> DataFrame:
