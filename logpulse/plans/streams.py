@@ -20,11 +20,13 @@ from logpulse.plans.telemetry import QUERY_LIFECYCLE_RUNS_SQL, STREAMING_PROGRES
 from logpulse.session import work_dir
 from logpulse.sources.generators import queue_positions
 from logpulse.streaming import jobs
+from logpulse.streaming.sockets import SocketLines, start_socket_lines
 from logpulse.tables import read_table, read_table_stream
 
 FEED = "feed_lines"
 EVENTS = "query_events"
 METRIC_LINES = "metric_lines"
+CHUNKS = "socket_chunks"
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +55,27 @@ def url_window_ranks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.wait().result()
 
 
+def received_lines(spark: SparkSession, data_dir: str) -> SocketLines:
+    """The lines in all captured socket bytes, after the connections have ended."""
+    out, cp = _folders(spark, "socket-lines")
+    job, lines = start_socket_lines(read_table_stream(spark, data_dir, CHUNKS), out, cp)
+    job.wait()
+    lines.close_connections()
+    return lines
+
+
+def socket_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of text received over sockets, with its connection and place."""
+    return received_lines(spark, data_dir).read()
+
+
+def socket_url_window_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit counts per content URL and window, from nothing but the text received over sockets."""
+    out, cp = _folders(spark, "socket-urlranks")
+    text = received_lines(spark, data_dir).follow().select("value")
+    return jobs.start_url_window_ranks(text, out, cp, view_name="urlranks").wait().result()
+
+
 def streaming_daily_content_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "daily-content-counts-stream")
     return jobs.start_daily_content_counts(feed_stream(spark, data_dir), out, cp).wait().result()
@@ -169,6 +192,18 @@ URL_WINDOW_RANKS_STREAM_SQL = (
     "date_trunc('minute', timestamp) - to_minutes(i) + INTERVAL 5 MINUTE AS window_end, count(*) AS count "
     f"FROM ({SQL_VALID_CONTENT_FEED}), range(5) AS r(i) WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3")
 
+# A connection's bytes in order, copies left out, cut at line feeds.
+SOCKET_TEXT_INGEST_SQL = (
+    "SELECT connection_id, CAST(sum(octet_length(encode(line)) + 1) OVER (PARTITION BY connection_id ORDER BY i) "
+    "- octet_length(encode(line)) - 1 AS BIGINT) AS byte_offset, regexp_replace(line, '\\r\\z', '') AS value FROM ("
+    "SELECT connection_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS i, len(lines) AS n FROM ("
+    "SELECT connection_id, string_split(decode(unhex(string_agg(hex(payload), '' ORDER BY byte_offset))), chr(10)) AS lines "
+    "FROM (SELECT DISTINCT connection_id, byte_offset, payload FROM socket_chunks) GROUP BY connection_id)) "
+    "WHERE i < n OR line <> ''")
+
+SOCKET_URL_WINDOW_RANKS_SQL = URL_WINDOW_RANKS_STREAM_SQL.replace(
+    "FROM feed_lines", f"FROM (SELECT 0 AS line_no, '.json' AS file_name, NULL AS arrived, value FROM ({SOCKET_TEXT_INGEST_SQL}))")
+
 URL_WINDOW_COUNTS_MERGE_SQL = URL_WINDOW_RANKS_STREAM_SQL
 APPROX_URL_WINDOW_COUNTS_SQL = URL_WINDOW_RANKS_STREAM_SQL
 

@@ -12,20 +12,18 @@ counts no input twice.
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, MapType, StringType,
                                StructField, StructType, TimestampType)
 
 from logpulse.functions.jsonlog import parse_weblog_lines
 from logpulse.functions.requests import CONTENT_EXTENSIONS
 from logpulse.operators import binding, metrics, telemetry, traffic, windows
-from logpulse.streaming.listener import EventRecorder
+from logpulse.streaming.listener import EventJournal
+from logpulse.streaming.runner import RunningJob, start_query, start_together, unique_name
 from logpulse.streaming.sinks import (MergeByKey, PublishedTable, read_partitioned, write_batch_partition,
                                      write_small_batch)
 
@@ -36,44 +34,6 @@ LOG_FILE_SUFFIX = ".json"
 RUN_BUCKETS = 64
 
 
-@dataclass
-class RunningJob:
-    """Started queries of one job and a reader of its stored result."""
-    queries: list[StreamingQuery]
-    result: Callable[[], DataFrame]
-    on_finish: list[Callable[[], None]] = field(default_factory=list)
-
-    def wait(self, timeout_s: float | None = None) -> RunningJob:
-        """Wait for all queries, without a limit unless one is given; the closing actions run even if one failed."""
-        try:
-            for query in self.queries:
-                finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-                if finished is False:
-                    raise TimeoutError(f"query {query.name or query.id} still running after {timeout_s} s")
-        finally:
-            self.stop()
-            for action in self.on_finish:
-                action()
-        return self
-
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-
-def _start(writer, checkpoint: str, name: str, drain: bool, interval: str | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint).queryName(name)
-    if drain:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
-
-
-def _query_name(base: str) -> str:
-    return f"{base}_{uuid.uuid4().hex[:8]}"
-
-
 # ------------------------------------------------------------ transforms
 
 def log_file_lines(lines: DataFrame, suffix: str = LOG_FILE_SUFFIX) -> DataFrame:
@@ -96,10 +56,10 @@ def line_invalid_reason(parsed: DataFrame):
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """Lines that cannot become valid log records, with the reason."""
+    """Lines that cannot become valid log records, with the reason and whatever tells where they come from."""
     return (parsed.withColumn("reason", line_invalid_reason(parsed))
             .where(F.col("reason").isNotNull())
-            .select("line_no", "file_name", "value", "reason"))
+            .select(*invalid_line_schema(parsed).fieldNames()))
 
 
 def content_url_events(parsed: DataFrame, extensions=CONTENT_EXTENSIONS) -> DataFrame:
@@ -120,10 +80,14 @@ URL_WINDOW_SCHEMA = StructType([
     StructField("window_end", TimestampType()), StructField("count", LongType()),
 ])
 
-INVALID_LINE_SCHEMA = StructType([
-    StructField("line_no", LongType()), StructField("file_name", StringType()),
-    StructField("value", StringType()), StructField("reason", StringType()),
-])
+# Columns that tell where a line comes from, kept in quarantine if the stream has them.
+LINE_ORIGIN = ("line_no", "file_name", "connection_id", "byte_offset")
+
+
+def invalid_line_schema(lines: DataFrame) -> StructType:
+    """Columns of the quarantine of ``lines``: a plain text stream has ``value`` and ``reason`` only."""
+    origin = [lines.schema[name] for name in LINE_ORIGIN if name in lines.columns]
+    return StructType([*origin, StructField("value", StringType()), StructField("reason", StringType())])
 
 
 def start_invalid_line_quarantine(lines: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -132,41 +96,49 @@ def start_invalid_line_quarantine(lines: DataFrame, out_dir: str, checkpoint_dir
     spark = lines.sparkSession
     quarantined = invalid_lines(parse_lines(lines))
     writer = quarantined.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    query = _start(writer, checkpoint_dir, _query_name("invalid_lines"), drain, interval)
-    return RunningJob([query], lambda: read_partitioned(spark, out_dir, INVALID_LINE_SCHEMA))
+    query = start_query(writer, checkpoint_dir, unique_name("invalid_lines"), drain, interval)
+    return RunningJob([query], lambda: read_partitioned(spark, out_dir, invalid_line_schema(lines)))
 
 
 def start_url_window_ranks(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                            drain: bool = True, interval: str | None = None,
                            view_name: str | None = "urlranks", size: str = WINDOW_SIZE,
-                           slide: str = WINDOW_SLIDE, record_events: bool = True) -> RunningJob:
+                           slide: str = WINDOW_SLIDE, record_events: bool = True,
+                           on_publish: Callable[[DataFrame, int], None] | None = None) -> RunningJob:
     """Running hit counts per content URL over sliding event-time windows.
 
+    ``lines`` needs no column but ``value``, so any text stream will do.
     Lines are parsed against the fixed five-field record; invalid records
     are dropped from the counts and quarantined under ``out_dir/invalid``;
     the whole count table is published after every micro-batch as a new
     version under ``out_dir/ranks`` and as the view ``view_name``.  Late
     rows still count: no watermark, complete output.  Query start, progress
-    and termination events are written to ``out_dir/events``.
+    and termination events are stored in ``out_dir/events`` as they happen.
+    ``on_publish`` is called with every published table and its batch id; the
+    batch counts as done only when it returns.
     """
     spark = lines.sparkSession
-    recorder = EventRecorder(spark).attach() if record_events else None
     parsed = parse_lines(lines)
     counts = windows.url_window_counts(content_url_events(parsed), "timestamp", size, slide)
     published = PublishedTable(spark, f"{out_dir}/ranks", view_name, URL_WINDOW_SCHEMA)
-    ranks = _start(counts.writeStream.outputMode("complete").foreachBatch(published),
-                   f"{checkpoint_dir}/ranks", _query_name("urlranks"), drain, interval)
-    quarantine = start_invalid_line_quarantine(lines, f"{out_dir}/invalid", f"{checkpoint_dir}/invalid",
-                                               drain, interval)
-    job = RunningJob([ranks] + quarantine.queries, published.read)
-    if recorder is not None:
-        def write_events():
-            for q in job.queries:
-                recorder.wait_for_termination_of(q.runId)
-            recorder.detach()
-            recorder.append_to(f"{out_dir}/events")
-        job.on_finish.append(write_events)
-    return job
+
+    def publish(batch_df: DataFrame, batch_id: int) -> None:
+        published(batch_df, batch_id)
+        if on_publish is not None:
+            on_publish(published.read(), batch_id)
+
+    ranks = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    quarantine = invalid_lines(parsed).writeStream.format("parquet").option("path", f"{out_dir}/invalid").outputMode("append")
+    names = unique_name("urlranks"), unique_name("invalid_lines")
+    journal = EventJournal(spark, f"{out_dir}/events", names).attach() if record_events else None
+    try:
+        queries = start_together(lambda: start_query(ranks, f"{checkpoint_dir}/ranks", names[0], drain, interval),
+                                 lambda: start_query(quarantine, f"{checkpoint_dir}/invalid", names[1], drain, interval))
+    except BaseException:
+        if journal is not None:
+            journal.close()
+        raise
+    return RunningJob(queries, published.read, [] if journal is None else [lambda: journal.close(queries)])
 
 
 DAILY_COUNT_SCHEMA = StructType([
@@ -189,8 +161,8 @@ def start_daily_content_counts(lines: DataFrame, out_dir: str, checkpoint_dir: s
     counts = (rows.groupBy(utc_day_of_month("timestamp").alias("dayOfMonth"), F.col("request"))
               .agg(F.count(F.lit(1)).alias("count")))
     published = PublishedTable(spark, out_dir, view_name, DAILY_COUNT_SCHEMA)
-    query = _start(counts.writeStream.outputMode("complete").foreachBatch(published),
-                   checkpoint_dir, _query_name("daily_content_counts"), drain, interval)
+    query = start_query(counts.writeStream.outputMode("complete").foreachBatch(published),
+                   checkpoint_dir, unique_name("daily_content_counts"), drain, interval)
     return RunningJob([query], published.read)
 
 
@@ -220,8 +192,8 @@ def start_url_window_counts_merge(lines: DataFrame, out_dir: str, checkpoint_dir
     events = content_url_events(parse_lines(lines)).select("request", "timestamp")
     sink = MergeByKey(spark, out_dir, "window_day", _window_partials(size, slide), _sum_counts,
                       StructType(URL_WINDOW_SCHEMA.fields + [StructField("window_day", DateType())]))
-    query = _start(events.writeStream.foreachBatch(sink), checkpoint_dir,
-                   _query_name("url_window_counts_merge"), drain, interval)
+    query = start_query(events.writeStream.foreachBatch(sink), checkpoint_dir,
+                   unique_name("url_window_counts_merge"), drain, interval)
     return RunningJob([query], lambda: sink.read().select("request", "window_start", "window_end", "count"))
 
 
@@ -239,7 +211,7 @@ def start_url_window_counts_watermarked(lines: DataFrame, out_dir: str, checkpoi
     events = content_url_events(parse_lines(lines)).withWatermark("timestamp", delay)
     counts = windows.url_window_counts(events, "timestamp", size, slide)
     writer = counts.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    query = _start(writer, checkpoint_dir, _query_name("url_window_counts_watermarked"), drain, interval)
+    query = start_query(writer, checkpoint_dir, unique_name("url_window_counts_watermarked"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, URL_WINDOW_SCHEMA))
 
 
@@ -267,8 +239,8 @@ def start_url_window_counts_bounded(lines: DataFrame, out_dir: str, checkpoint_d
     try:
         counts = windows.url_window_counts(content_url_events(parse_lines(lines)), "timestamp", size, slide)
         published = PublishedTable(spark, out_dir, None, URL_WINDOW_SCHEMA)
-        query = _start(counts.writeStream.outputMode("complete").foreachBatch(published),
-                       checkpoint_dir, _query_name("url_window_counts_bounded"), drain, interval)
+        query = start_query(counts.writeStream.outputMode("complete").foreachBatch(published),
+                       checkpoint_dir, unique_name("url_window_counts_bounded"), drain, interval)
     finally:
         for k, v in previous.items():
             if v is None:
@@ -295,8 +267,8 @@ def start_distinct_hosts_per_window(lines: DataFrame, out_dir: str, checkpoint_d
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "distinct_hosts"))
     published = PublishedTable(spark, out_dir, None, HOST_WINDOW_SCHEMA)
-    query = _start(counts.writeStream.outputMode("complete").foreachBatch(published),
-                   checkpoint_dir, _query_name("distinct_hosts_per_window"), drain, interval)
+    query = start_query(counts.writeStream.outputMode("complete").foreachBatch(published),
+                   checkpoint_dir, unique_name("distinct_hosts_per_window"), drain, interval)
     return RunningJob([query], published.read)
 
 
@@ -321,7 +293,7 @@ def start_progress_gauges(events: DataFrame, out_dir: str, checkpoint_dir: str,
     progress = events.where(F.col("kind") == "progress").dropDuplicates(["event_id"])
     gauges = telemetry.progress_reports(progress, deduplicate=False).select(*telemetry.GAUGE_COLUMNS)
     writer = gauges.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    query = _start(writer, checkpoint_dir, _query_name("progress_gauges"), drain, interval)
+    query = start_query(writer, checkpoint_dir, unique_name("progress_gauges"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, GAUGE_SCHEMA))
 
 
@@ -347,8 +319,8 @@ def start_query_runs(events: DataFrame, out_dir: str, checkpoint_dir: str,
         return _run_bucket(telemetry.run_partials(batch_df))
 
     sink = MergeByKey(spark, out_dir, "bucket", partial, _combine_runs)
-    query = _start(events.writeStream.foreachBatch(sink), checkpoint_dir,
-                   _query_name("query_runs"), drain, interval)
+    query = start_query(events.writeStream.foreachBatch(sink), checkpoint_dir,
+                   unique_name("query_runs"), drain, interval)
 
     def result() -> DataFrame:
         try:
@@ -394,8 +366,8 @@ def start_metric_points(lines: DataFrame, out_dir: str, checkpoint_dir: str,
         finally:
             parsed.unpersist()
 
-    query = _start(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   _query_name("metric_points"), drain, interval)
+    query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
+                   unique_name("metric_points"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, points_dir, POINT_SCHEMA).select(*POINT_SCHEMA.fieldNames()))
 
 
@@ -423,8 +395,8 @@ def start_interval_line_counts(lines: DataFrame, out_dir: str, checkpoint_dir: s
         finally:
             busy.unpersist()
 
-    query = _start(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   _query_name("interval_line_counts"), drain, interval)
+    query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
+                   unique_name("interval_line_counts"), drain, interval)
 
     def result() -> DataFrame:
         busy = read_partitioned(spark, counts_dir, schema).select("bucket", "count")
@@ -447,8 +419,8 @@ def start_batch_line_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
         counts = batch_df.groupBy("file_name").agg(F.count(F.lit(1)).alias("count")).collect()
         write_small_batch(spark, [tuple(r) for r in counts], ["file_name", "count"], out_dir, batch_id)
 
-    query = _start(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   _query_name("batch_line_counts"), drain, interval)
+    query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
+                   unique_name("batch_line_counts"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema, fmt="json")
                       .select("batch_id", "file_name", "count"))
 
@@ -464,8 +436,8 @@ def start_batch_file_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
         counts = batch_df.agg(F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines")).first()
         write_small_batch(spark, [tuple(counts)], ["files", "lines"], out_dir, batch_id)
 
-    query = _start(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   _query_name("batch_file_counts"), drain, interval)
+    query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
+                   unique_name("batch_file_counts"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema, fmt="json")
                       .select("batch_id", "files", "lines"))
 
@@ -476,7 +448,7 @@ def start_replay_sink(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     spark = lines.sparkSession
     schema = StructType([StructField("file_name", StringType()), StructField("value", StringType())])
     writer = lines.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    query = _start(writer, checkpoint_dir, _query_name("log_replay"), drain, interval)
+    query = start_query(writer, checkpoint_dir, unique_name("log_replay"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema))
 
 
@@ -506,7 +478,7 @@ def run_ticks(spark: SparkSession, n_batches: int, each_batch: Callable[[int], N
             done.set()
 
     writer = ticks(spark).writeStream.foreachBatch(handle)
-    query = _start(writer, checkpoint_dir, _query_name("ticks"), False, interval)
+    query = start_query(writer, checkpoint_dir, unique_name("ticks"), False, interval)
     try:
         if not done.wait(timeout_s):
             raise TimeoutError(f"{n_batches} ticks not done in {timeout_s} s")

@@ -1,34 +1,73 @@
-"""Starting streaming queries and waiting for them."""
+"""Streaming queries that start, run and end together as one job."""
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# How long one look at a running query waits for its end.
+LOOK_S = 0.2
+
+
+@dataclass
+class RunningJob:
+    """Started queries of one job and a reader of its stored result."""
+    queries: list[StreamingQuery]
+    result: Callable[[], DataFrame]
+    on_finish: list[Callable[[], None]] = field(default_factory=list)
+
+    def wait(self, timeout_s: float | None = None) -> RunningJob:
+        """Wait until all queries have ended, without a limit unless one is given.
+
+        All are watched: as soon as one fails, the others are stopped and its
+        error is raised.  The closing actions run in any case.
+        """
+        deadline = None if timeout_s is None else time.monotonic() + timeout_s
+        running = list(self.queries)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(LOOK_S)]
+                if running and deadline is not None and time.monotonic() > deadline:
+                    raise TimeoutError(f"query {running[0].name or running[0].id} still running after {timeout_s} s")
+        finally:
+            self.stop()
+        return self
+
+    def stop(self) -> None:
+        """Stop what still runs, then take the closing actions (once)."""
+        for query in self.queries:
+            query.stop()
+        while self.on_finish:
+            self.on_finish.pop(0)()
+
+
+def unique_name(base: str) -> str:
+    return f"{base}_{uuid.uuid4().hex[:8]}"
 
-def run_stream(writer: DataStreamWriter, interval: str | None = None, drain: bool = False,
-               timeout_s: float | None = None) -> StreamingQuery:
-    """Start a query at a fixed cadence (``interval``) or, with ``drain``, until input runs out.
 
-    A draining query processes everything available when it starts, in as
-    many micro-batches as the source's rate limits require, then stops.
-    With ``timeout_s`` the call waits at most that long; a draining query
-    still running then is stopped and an error raised.  A query that
-    failed re-raises its error.
-    """
+def start_query(writer: DataStreamWriter, checkpoint: str, name: str, drain: bool, interval: str | None) -> StreamingQuery:
+    """Start a query at a fixed cadence (``interval``) or, with ``drain``, until the input there now is used up."""
+    writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if drain:
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    query = writer.start()
-    if drain:
-        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-        if finished is False:
-            query.stop()
-            raise TimeoutError(f"stream {query.name or query.id} did not drain in {timeout_s} s")
-    elif timeout_s:
-        query.awaitTermination(timeout_s)
-    return query
+    return writer.start()
 
 
-def drain(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
-    return run_stream(writer, drain=True, timeout_s=timeout_s)
+def start_together(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start several queries; if one can't start, none is left running."""
+    started: list[StreamingQuery] = []
+    try:
+        for start in starts:
+            started.append(start())
+    except BaseException:
+        for query in started:
+            query.stop()
+        raise
+    return started

@@ -29,6 +29,38 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file from the driver; readers see it whole or not at all."""
+    fs, target = _fs(spark, path)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}")
+    out = fs.create(hidden, True)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+    if not fs.rename(hidden, target):
+        raise OSError(f"could not write {path}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name in one step."""
+    fs, path = _fs(spark, target)
+    fs.mkdirs(path.getParent())
+    if not fs.rename(_fs(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what lies in a folder; none if it doesn't exist."""
+    fs, folder = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, col: str = BATCH_ID) -> None:
     """Write ``df`` as the ``col=batch_id`` partition of ``path``, replacing it if present."""
     (df.withColumn(col, F.lit(int(batch_id)).cast("long")).write.mode("overwrite")

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logpulse.schema import FEED_LINE_SCHEMA, METRIC_LINE_SCHEMA, QUERY_EVENT_SCHEMA
@@ -288,3 +289,55 @@ def test_sequence_numbers_are_consecutive_in_order(spark):
     got = [(r.k, r.position) for r in sequence_numbers(df, ["k"], "position", start=3).collect()]
     assert sorted(p for _, p in got) == list(range(3, 5003))
     assert all(p == k + 3 for k, p in got)
+
+
+def test_ranks_from_a_plain_text_stream(spark, scratch):
+    write_files(f"{scratch}/in", [("a.json", [line("2024-01-01T00:04:59Z"), "{bad"])])
+    text = spark.readStream.text(f"{scratch}/in")
+    job = jobs.start_url_window_ranks(text, f"{scratch}/out", f"{scratch}/cp", view_name=None).wait()
+    assert sum(window_counts(job.result()).values()) == 5
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/invalid").collect()] == [("{bad", "unreadable")]
+
+
+def test_a_failing_query_ends_the_job_and_the_journal_is_complete(spark, scratch):
+    write_files(f"{scratch}/in", [(f"{i}.json", [line("2024-01-01T00:04:59Z")] * (i + 1)) for i in range(3)])
+    out, cp = f"{scratch}/out", f"{scratch}/cp"
+    seen = []
+
+    def start(on_publish, drain):
+        return jobs.start_url_window_ranks(log_replay(spark, f"{scratch}/in", max_files_per_trigger=1), out, cp, drain=drain,
+                                           view_name=None, on_publish=on_publish)
+
+    def fail_in_second_batch(ranks, batch_id):
+        if batch_id == 1:
+            seen.append({r.kind for r in spark.read.parquet(f"{out}/events").collect()})  # stored while the query runs
+            raise ValueError("made-up failure")
+
+    job = start(fail_in_second_batch, drain=False)  # neither query would end by itself
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        job.wait(300)
+    assert not any(query.isActive for query in job.queries) and "started" in seen[0]
+    assert window_counts(start(None, drain=True).wait().result())[("/a.html", "00:04")] == 6
+
+    events = spark.read.parquet(f"{out}/events").collect()
+    assert len({e.event_id for e in events}) == len(events)
+    ranks = {e.runId: [] for e in events if e.kind == "started" and e.name.startswith("urlranks")}
+    for event in events:
+        if event.runId in ranks:
+            ranks[event.runId].append(event)
+    assert len({e.id for run in ranks.values() for e in run}) == 1
+    ends = {run: [e.exception for e in of if e.kind == "terminated"] for run, of in ranks.items()}
+    assert sorted((len(e), e[0] is not None and "made-up failure" in e[0]) for e in ends.values()) == [(1, False), (1, True)]
+    batches = sorted(p["batchId"] for of in ranks.values() for e in of if e.kind == "progress"
+                     for p in [json.loads(e.progress)] if p["numInputRows"])
+    assert batches == [0, 1, 2]
+
+
+def test_no_query_is_left_running_if_another_cannot_start(spark, scratch):
+    write_files(f"{scratch}/in", [("a.json", ["{}"])])
+    before = {query.runId for query in spark.streams.active}
+    os.makedirs(f"{scratch}/cp")
+    open(f"{scratch}/cp/invalid", "w").close()  # a file where the second query needs a folder
+    with pytest.raises(Exception):
+        jobs.start_url_window_ranks(log_replay(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", drain=False)
+    assert {query.runId for query in spark.streams.active} == before
