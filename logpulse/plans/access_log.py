@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.once import computed_once
 from logpulse.functions.times import event_time, written_date, written_day_of_month
-from logpulse.operators import approx, binding, forecast, traffic, windows
+from logpulse.operators import approx, binding, forecast, traffic, visits, windows
 from logpulse.schema import RAW_ACCESS_LOG_SCHEMA
 from logpulse.session import work_dir
 from logpulse.tables import read_table, table_path
@@ -196,6 +196,18 @@ def event_interval_counts(spark: SparkSession, data_dir: str, interval_seconds:
     return windows.interval_counts(spark, df, "event_time", interval_seconds)
 
 
+# ------------------------------------------------------------------- visits
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client host's requests grouped into visits that a break of over 30 minutes ends."""
+    return visits.visitor_sessions(access_log(spark, data_dir))
+
+
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How visitors move from content page to content page, and where their visits end."""
+    return visits.page_flow(access_log(spark, data_dir))
+
+
 # ------------------------------------------------------ approximate answers
 
 def approx_distinct_urls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,3 +342,20 @@ EVENT_INTERVAL_COUNTS_SQL = (
     "g AS (SELECT range AS k FROM range((SELECT min(k) FROM c), (SELECT max(k) FROM c) + 1)) "
     "SELECT make_timestamp(g.k * 600000000) AS interval_start, coalesce(c.n, 0) AS count "
     "FROM g LEFT JOIN c ON g.k = c.k")
+
+SQL_VISITED = (
+    "SELECT *, sum(CASE WHEN t <= before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END) OVER (PARTITION BY host ORDER BY t, log_id) AS visit FROM ("
+    "SELECT *, lag(t) OVER (PARTITION BY host ORDER BY t, log_id) AS before FROM ("
+    "SELECT DISTINCT ON (log_id) log_id, translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, "
+    f"{SQL_EVENT_TIME} AS t, CASE WHEN {SQL_IS_CONTENT.format(url=SQL_URL)} THEN {SQL_URL} END AS page FROM access_log) "
+    "WHERE host IS NOT NULL AND t IS NOT NULL)")
+
+VISITOR_SESSIONS_SQL = (
+    "SELECT host, min(t) AS session_start, max(t) AS session_end, count(*) AS requests, count(page) AS content_pages, "
+    "first(page ORDER BY t, log_id) FILTER (WHERE page IS NOT NULL) AS entry_page, "
+    f"last(page ORDER BY t, log_id) FILTER (WHERE page IS NOT NULL) AS exit_page FROM ({SQL_VISITED}) GROUP BY host, visit")
+
+PAGE_FLOW_SQL = (
+    "SELECT page, next_page, count(*) AS views, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share FROM ("
+    "SELECT page, lead(page) OVER (PARTITION BY host, visit ORDER BY t, log_id) AS next_page "
+    f"FROM ({SQL_VISITED}) WHERE page IS NOT NULL) GROUP BY page, next_page")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.jsonlog import parse_weblog_lines
+from logpulse.operators import lateness
 from logpulse.plans.access_log import SQL_EVENT_TIME_OF
 from logpulse.plans.metrics import GRAPHITE_LINE_PARSE_SQL, METRIC_PATH_LABELS_SQL
 from logpulse.plans.telemetry import QUERY_LIFECYCLE_RUNS_SQL, STREAMING_PROGRESS_GAUGES_SQL
@@ -55,6 +56,13 @@ def url_window_ranks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.wait().result()
 
 
+def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hits of the feed would come too late for each watermark delay."""
+    lines = jobs.log_file_lines(read_table(spark, data_dir, FEED)).select("arrived", "line_no", "value")
+    hits = jobs.content_url_events(jobs.parse_lines(lines)).select("arrived", "line_no", "timestamp")
+    return lateness.watermark_delay_losses(hits, "timestamp", ["arrived", "line_no"])
+
+
 def received_lines(spark: SparkSession, data_dir: str) -> SocketLines:
     """The lines in all captured socket bytes, after the connections have ended."""
     out, cp = _folders(spark, "socket-lines")
@@ -192,6 +200,14 @@ URL_WINDOW_RANKS_STREAM_SQL = (
     "date_trunc('minute', timestamp) - to_minutes(i) + INTERVAL 5 MINUTE AS window_end, count(*) AS count "
     f"FROM ({SQL_VALID_CONTENT_FEED}), range(5) AS r(i) WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3")
 
+WATERMARK_DELAY_LOSSES_SQL = (
+    "WITH k AS (SELECT epoch_us(max(timestamp) OVER (ORDER BY arrived, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(timestamp) AS lag "
+    f"FROM ({SQL_VALID_CONTENT_FEED}) WHERE timestamp IS NOT NULL) "
+    "SELECT CAST(d AS INTEGER) AS delay_minutes, (SELECT count(*) FROM k) AS kept_rows, "
+    "(SELECT count(*) FROM k WHERE lag > d::BIGINT * 60000000) AS late_rows, "
+    "(SELECT count(*) FROM k WHERE lag > d::BIGINT * 60000000) / nullif((SELECT count(*) FROM k), 0) AS late_share "
+    "FROM unnest([0, 1, 5, 10, 30, 60, 360]) AS u(d)")
+
 # A connection's bytes in order, copies left out, cut at line feeds.
 SOCKET_TEXT_INGEST_SQL = (
     "SELECT connection_id, CAST(sum(octet_length(encode(line)) + 1) OVER (PARTITION BY connection_id ORDER BY i) "

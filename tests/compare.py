@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("access_log", "feed_lines", "query_events", "metric_dumps", "metric_lines", "socket_chunks")
+TABLES = ("access_log", "feed_lines", "query_events", "metric_dumps", "metric_lines", "socket_chunks", "landed_files")
 
 
 def duck(data_dir: str):
