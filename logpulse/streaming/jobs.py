@@ -30,8 +30,6 @@ from logpulse.streaming.sinks import (MergeByKey, PublishedTable, read_partition
 WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "1 minute"
 LOG_FILE_SUFFIX = ".json"
-# Hash buckets of the run table kept by the live run-status job.
-RUN_BUCKETS = 64
 
 
 # ------------------------------------------------------------ transforms
@@ -162,7 +160,7 @@ def start_daily_content_counts(lines: DataFrame, out_dir: str, checkpoint_dir: s
               .agg(F.count(F.lit(1)).alias("count")))
     published = PublishedTable(spark, out_dir, view_name, DAILY_COUNT_SCHEMA)
     query = start_query(counts.writeStream.outputMode("complete").foreachBatch(published),
-                   checkpoint_dir, unique_name("daily_content_counts"), drain, interval)
+                        checkpoint_dir, unique_name("daily_content_counts"), drain, interval)
     return RunningJob([query], published.read)
 
 
@@ -184,16 +182,15 @@ def start_url_window_counts_merge(lines: DataFrame, out_dir: str, checkpoint_dir
     """URL window counts kept in a stored table that each micro-batch merges into by key.
 
     No streaming state is kept: every batch counts its own events per (URL,
-    window), records those partial counts under its batch id and rewrites
-    only the days of windows it touched.  A batch run again after a restart
-    replaces its own recorded partials, so no count changes.
+    window) and adds those counts to the table.  A batch run again after a
+    restart changes nothing.
     """
     spark = lines.sparkSession
     events = content_url_events(parse_lines(lines)).select("request", "timestamp")
     sink = MergeByKey(spark, out_dir, "window_day", _window_partials(size, slide), _sum_counts,
                       StructType(URL_WINDOW_SCHEMA.fields + [StructField("window_day", DateType())]))
     query = start_query(events.writeStream.foreachBatch(sink), checkpoint_dir,
-                   unique_name("url_window_counts_merge"), drain, interval)
+                        unique_name("url_window_counts_merge"), drain, interval)
     return RunningJob([query], lambda: sink.read().select("request", "window_start", "window_end", "count"))
 
 
@@ -240,7 +237,7 @@ def start_url_window_counts_bounded(lines: DataFrame, out_dir: str, checkpoint_d
         counts = windows.url_window_counts(content_url_events(parse_lines(lines)), "timestamp", size, slide)
         published = PublishedTable(spark, out_dir, None, URL_WINDOW_SCHEMA)
         query = start_query(counts.writeStream.outputMode("complete").foreachBatch(published),
-                       checkpoint_dir, unique_name("url_window_counts_bounded"), drain, interval)
+                            checkpoint_dir, unique_name("url_window_counts_bounded"), drain, interval)
     finally:
         for k, v in previous.items():
             if v is None:
@@ -268,7 +265,7 @@ def start_distinct_hosts_per_window(lines: DataFrame, out_dir: str, checkpoint_d
                       "distinct_hosts"))
     published = PublishedTable(spark, out_dir, None, HOST_WINDOW_SCHEMA)
     query = start_query(counts.writeStream.outputMode("complete").foreachBatch(published),
-                   checkpoint_dir, unique_name("distinct_hosts_per_window"), drain, interval)
+                        checkpoint_dir, unique_name("distinct_hosts_per_window"), drain, interval)
     return RunningJob([query], published.read)
 
 
@@ -297,30 +294,19 @@ def start_progress_gauges(events: DataFrame, out_dir: str, checkpoint_dir: str,
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, GAUGE_SCHEMA))
 
 
-def _run_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.hash("id", "runId"), F.lit(RUN_BUCKETS)))
-
-
-def _combine_runs(rows: DataFrame) -> DataFrame:
-    return _run_bucket(telemetry.combine_run_partials(rows))
-
-
 def start_query_runs(events: DataFrame, out_dir: str, checkpoint_dir: str,
                      drain: bool = True, interval: str | None = None) -> RunningJob:
     """A live table of query runs and their status, merged by run as events arrive.
 
     Each batch folds its events into per-run partial facts (max/min
     aggregates, so repeated or out-of-order events give the same result)
-    and rewrites only the hash buckets of the runs it saw.
+    and writes only the rows of the runs it saw.
     """
     spark = events.sparkSession
 
-    def partial(batch_df: DataFrame) -> DataFrame:
-        return _run_bucket(telemetry.run_partials(batch_df))
-
-    sink = MergeByKey(spark, out_dir, "bucket", partial, _combine_runs)
+    sink = MergeByKey(spark, out_dir, "id", telemetry.run_partials, telemetry.combine_run_partials)
     query = start_query(events.writeStream.foreachBatch(sink), checkpoint_dir,
-                   unique_name("query_runs"), drain, interval)
+                        unique_name("query_runs"), drain, interval)
 
     def result() -> DataFrame:
         try:
@@ -367,7 +353,7 @@ def start_metric_points(lines: DataFrame, out_dir: str, checkpoint_dir: str,
             parsed.unpersist()
 
     query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   unique_name("metric_points"), drain, interval)
+                        unique_name("metric_points"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, points_dir, POINT_SCHEMA).select(*POINT_SCHEMA.fieldNames()))
 
 
@@ -396,7 +382,7 @@ def start_interval_line_counts(lines: DataFrame, out_dir: str, checkpoint_dir: s
             busy.unpersist()
 
     query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   unique_name("interval_line_counts"), drain, interval)
+                        unique_name("interval_line_counts"), drain, interval)
 
     def result() -> DataFrame:
         busy = read_partitioned(spark, counts_dir, schema).select("bucket", "count")
@@ -420,7 +406,7 @@ def start_batch_line_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
         write_small_batch(spark, [tuple(r) for r in counts], ["file_name", "count"], out_dir, batch_id)
 
     query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   unique_name("batch_line_counts"), drain, interval)
+                        unique_name("batch_line_counts"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema, fmt="json")
                       .select("batch_id", "file_name", "count"))
 
@@ -437,7 +423,7 @@ def start_batch_file_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
         write_small_batch(spark, [tuple(counts)], ["files", "lines"], out_dir, batch_id)
 
     query = start_query(lines.writeStream.foreachBatch(each_batch), checkpoint_dir,
-                   unique_name("batch_file_counts"), drain, interval)
+                        unique_name("batch_file_counts"), drain, interval)
     return RunningJob([query], lambda: read_partitioned(spark, out_dir, schema, fmt="json")
                       .select("batch_id", "files", "lines"))
 

@@ -6,10 +6,8 @@ here gives the same stored result whether a batch runs once or twice:
 * ``write_batch_partition`` replaces the ``batch_id`` partition it writes.
 * ``PublishedTable`` writes each complete result as a new version folder
   and points a view at it, so readers never see a half-written table.
-* ``MergeByKey`` keeps a keyed table updated by each batch's partial
-  aggregates: it records the partials of every batch under its batch id
-  (replacing them on a rerun) and rewrites only the table partitions the
-  batch touched, from all recorded partials of those partitions.
+* ``MergeByKey`` adds each batch's partial aggregates to a keyed table
+  under the batch's own name, and merges them step by step.
 """
 
 from __future__ import annotations
@@ -160,48 +158,75 @@ class PublishedTable:
 
 
 class MergeByKey:
-    """Keeps a stored table keyed by ``keys`` merged with each micro-batch.
-
-    ``partial(batch_df)`` aggregates one batch to partial rows (one per key
-    and partition value); ``combine(rows)`` merges partial rows of any
-    number of batches into final rows per key.  Partials are recorded by
-    batch under ``<path>/batches`` and the table lives in
-    ``<path>/table``, partitioned by ``partition_col`` (a function of the
-    key, such as the day of a window or a hash bucket of an id).
+    """A stored table of aggregates by key that every micro-batch adds to, writing its own keys only.
+
+    ``partial(batch_df)`` aggregates one batch to a row per key; ``combine(rows)`` merges such rows
+    of any number of batches into one per key.  A batch's rows are stored as a *run*.  Whenever
+    ``MERGED`` runs of one size are complete they are merged into a larger one, so the table is
+    a few runs at any time, each row is rewritten once per size, and a batch costs the same on
+    average however many came before it.  Runs are sorted by ``sort_col`` for readers that filter on it.
+    They are named by the batches that they hold and appear whole, so a batch that runs again
+    changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str,
+    MERGED = 8
+
+    def __init__(self, spark: SparkSession, path: str, sort_col: str,
                  partial: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],
                  table_schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.batches = f"{self.path}/batches"
-        self.table = f"{self.path}/table"
-        self.partition_col = partition_col
+        self.sort_col = sort_col
         self.partial = partial
         self.combine = combine
         self.table_schema = table_schema
+        self._made: set[str] = set()
+        self._merged: list[str] = []
+
+    def _runs(self, first: int = 0, last: int | None = None) -> list[str]:
+        """The fewest runs that hold the batches from ``first`` to ``last``."""
+        spans = sorted((tuple(map(int, name.split("-"))) for name in names(self.spark, f"{self.path}/runs")), key=lambda span: (span[0], -span[1]))
+        chosen, end = [], first - 1
+        for start, stop in spans:
+            if start > end and (last is None or stop <= last):
+                chosen.append(self._run(start, stop))
+                end = stop
+        return chosen
+
+    def _run(self, first: int, last: int) -> str:
+        return f"{self.path}/runs/{first:09d}-{last:09d}"
+
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        hidden = f"{self.path}/_new/{first:09d}-{last:09d}"
+        rows.sortWithinPartitions(self.sort_col).write.mode("overwrite").parquet(hidden)
+        move(self.spark, hidden, self._run(first, last))
+        self._made.add(self._run(first, last))
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        partials = self.partial(batch_df).persist()
-        try:
-            touched = [r[0] for r in partials.select(self.partition_col).distinct().collect()]
-            if not touched:
-                return
-            (partials.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.partition_col, BATCH_ID).parquet(self.batches))
-            recorded = self.spark.read.parquet(self.batches).where(F.col(self.partition_col).isin(touched))
-            merged = self.combine(recorded.drop(BATCH_ID))
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.partition_col).parquet(self.table))
-        finally:
-            partials.unpersist()
+        batch = int(batch_id)
+        for run in self._merged:  # readers had a batch's time to finish with them
+            fs, path = _fs(self.spark, run)
+            fs.delete(path, True)
+        self._merged = []
+        if not self._runs(batch, batch):
+            self._store(self.partial(batch_df), batch, batch)
+        size = self.MERGED
+        while (batch + 1) % size == 0:
+            first = batch + 1 - size
+            parts = self._runs(first, batch)
+            if parts != [self._run(first, batch)]:
+                self._store(self.combine(self._read(parts)), first, batch)
+                self._merged += [run for run in parts if run in self._made]
+            size *= self.MERGED
+
+    def _read(self, runs: list[str]) -> DataFrame:
+        reader = self.spark.read if self.table_schema is None else self.spark.read.schema(self.table_schema)
+        return reader.parquet(*runs)
 
     def read(self) -> DataFrame:
-        fs, hpath = _fs(self.spark, self.table)
-        if not fs.exists(hpath):
-            if self.table_schema is None:
-                raise FileNotFoundError(self.table)
-            return self.spark.createDataFrame([], self.table_schema)
-        return self.spark.read.parquet(self.table)
+        runs = self._runs()
+        if runs:
+            return self.combine(self._read(runs))
+        if self.table_schema is None:
+            raise FileNotFoundError(self.path)
+        return self.spark.createDataFrame([], self.table_schema)

@@ -83,6 +83,28 @@ def test_merge_sink_rerun_changes_nothing(spark, scratch):
     assert sum(before.values()) == 5 * 3 + 5
 
 
+def test_merged_table_stays_a_few_runs_and_survives_a_restart(spark, scratch):
+    def sink():
+        return MergeByKey(spark, scratch, "key", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
+                          lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), spark.createDataFrame([], "key long, n long").schema)
+
+    MergeByKey.MERGED, before = 3, MergeByKey.MERGED
+    try:
+        table = sink()
+        assert table.read().count() == 0
+        for batch in range(14):
+            if batch == 7:
+                table = sink()  # another process goes on, and batch 6 runs again
+                table(spark.createDataFrame([(6, 1), (99, 1)], "key long, n long"), 6)
+            table(spark.createDataFrame([(batch, 1), (99, 1)], "key long, n long"), batch)
+            assert len(table._runs()) <= 5
+        assert {r.key: r.n for r in sink().read().collect()} == {99: 14, **dict.fromkeys(range(14), 1)}
+        rows = [spark.read.parquet(run).count() for run in table._runs()]
+        assert rows == [10, 4, 2, 2]  # nine batches, three, and the last two by themselves
+    finally:
+        MergeByKey.MERGED = before
+
+
 def test_stream_jobs_equal_batch_on_stored_tables(spark, small_dir, scratch):
     from logpulse.plans import access_log, streams
     stream = streams.feed_stream(spark, small_dir)
