@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 # A leading calendar date followed by end of text, 'T' or a space.
 WRITTEN_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ]|\z)"
-# A leading ISO date and time of day (hours and minutes at least).
-ISO_DATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+# An ISO date and time of day (hours and minutes at least), without white space after it.
+ISO_DATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?s:.*[0-9Zz])?\z"
 # A trailing UTC designator or numeric offset.
 HAS_OFFSET = r"(?:[Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
 

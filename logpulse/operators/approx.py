@@ -4,31 +4,25 @@
   a fixed-size register array per group, merged across partitions.
 * Quantiles use ``percentile_approx`` (a mergeable quantile sketch whose
   rank error is about ``1 / accuracy``).
-* Heavy hitters use mergeable Misra-Gries/SpaceSaving summaries: every
-  partition keeps its ``k`` heaviest keys and the count of its (k+1)-th
-  key ("floor").  A key's upper bound is the sum, over partitions, of its
-  kept count or else the partition floor.  The bound is never below the
-  true count and exceeds it by at most ``N / (k + 1)``; a key heavier
-  than that margin is kept by at least one partition, so the true heavy
-  hitters are always among the candidates.  Only ``k`` rows per partition
-  are shuffled.
+* Heavy hitters use ``approx_top_k``: a frequent-items sketch of fixed size, merged
+  across partitions.  It never counts too few, and too many by at most a fixed
+  share of all rows.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Default relative standard deviation for HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Default accuracy of percentile_approx (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
-_KEY = "__key"
+# A frequent-items sketch that tracks m values is off by this many m-ths of all rows at most.
+SKETCH_ERROR = 5
 _DAY_SENTINEL = -1
 
 
@@ -50,34 +44,6 @@ def approx_quantiles(df: DataFrame, group_cols, value_col: str, quantiles: dict[
     return out.select(*cols)
 
 
-def _summary_schema() -> StructType:
-    return StructType([StructField(_KEY, StringType()), StructField("count", LongType()),
-                       StructField("floor", LongType())])
-
-
-def _partition_summaries(k: int):
-    def summarize(batches):
-        acc = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            vc = pdf[_KEY].value_counts(sort=False)
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-            if len(acc) > 8 * k and len(acc) > 1_000_000:
-                acc = acc.groupby(level=0).sum()
-        if acc is None:
-            yield pd.DataFrame({_KEY: [None], "count": [0], "floor": [0]})
-            return
-        acc = acc.sort_values(ascending=False, kind="stable")
-        floor = int(acc.iloc[k]) if len(acc) > k else 0
-        top = acc.iloc[:k]
-        yield pd.DataFrame({_KEY: top.index.astype(object), "count": top.values.astype("int64"),
-                            "floor": floor})
-        # The floor row of the partition, with no key.
-        yield pd.DataFrame({_KEY: [None], "count": [0], "floor": [floor]})
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, key_col: str, n: int, error: float = 0.001,
                   count_col: str = "count") -> DataFrame:
     """Approximate ``n`` heaviest values of the non-null string ``key_col``.
@@ -86,15 +52,10 @@ def heavy_hitters(df: DataFrame, key_col: str, n: int, error: float = 0.001,
     value whose true count exceeds the n-th largest count by more than
     ``error * N`` is returned.  Sorted by estimate, then key.
     """
-    k = max(n, math.ceil(1.0 / error))
-    keyed = df.select(F.col(key_col).alias(_KEY))
-    summaries = keyed.mapInPandas(_partition_summaries(k), _summary_schema()).persist()
-    total_floor = summaries.where(F.col(_KEY).isNull()).agg(F.sum("floor")).first()[0] or 0
-    candidates = (summaries.where(F.col(_KEY).isNotNull())
-                  .groupBy(_KEY)
-                  .agg((F.sum(F.col("count") - F.col("floor")) + F.lit(int(total_floor))).alias(count_col)))
-    return (candidates.orderBy(F.col(count_col).desc(), F.col(_KEY).asc()).limit(n)
-            .withColumnRenamed(_KEY, key_col))
+    tracked = max(n, math.ceil(SKETCH_ERROR / error))
+    top = df.select(F.call_function("approx_top_k", F.col(key_col), F.lit(n), F.lit(tracked)).alias("top"))
+    return (top.select(F.inline("top")).select(F.col("item").alias(key_col), F.col("count").alias(count_col))
+            .orderBy(F.col(count_col).desc(), F.col(key_col).asc()))
 
 
 def approx_top_day_requests(rows: DataFrame, n: int = 20, error: float = 0.001) -> DataFrame:

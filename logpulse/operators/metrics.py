@@ -84,21 +84,24 @@ def snapshot_metrics(dumps: DataFrame, sections: Sequence[str] = SECTIONS,
             .select(*keep, "kind", "path", F.try_variant_get("__stats", "$", "map<string,variant>").alias("stats")))
 
 
-def flatten_snapshots(dumps: DataFrame) -> DataFrame:
-    """One row per snapshot, metric and numeric statistic; repeated snapshots once."""
-    metrics = snapshot_metrics(dumps.dropDuplicates(["dump_id"]))
-    stats = metrics.select("dump_id", "app_id", "taken_at", "kind", "path",
-                           F.explode("stats").alias("stat", "__value"))
-    return (stats.select("dump_id", "app_id", "taken_at", "kind", "path", "stat",
-                         json_number(F.col("__value")).alias("value"))
-            .where(F.col("value").isNotNull()))
+def flatten_snapshots(dumps: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """One row per snapshot, metric and numeric statistic.
+
+    Repeated snapshots count once unless ``deduplicate`` is off.  Copies are dropped when the
+    documents are parsed down to numbers, so no document is shuffled.
+    """
+    numbers = F.map_filter(F.transform_values("stats", lambda _, value: json_number(value)), lambda _, value: value.isNotNull())
+    metrics = snapshot_metrics(dumps).withColumn("stats", numbers)
+    if deduplicate:
+        metrics = metrics.dropDuplicates(["dump_id", "kind", "path"])
+    return metrics.select("dump_id", "app_id", "taken_at", "kind", "path", F.explode("stats").alias("stat", "value"))
 
 
 def latest_metric_values(flat: DataFrame) -> DataFrame:
     """Per (app_id, kind, path, stat): value of the latest snapshot holding it.
 
-    Ties on ``taken_at`` go to the larger ``dump_id``.  One aggregation,
-    combined map-side, so a busy application is never gathered in one task.
+    Ties on ``taken_at`` go to the larger ``dump_id``, and repeated snapshots change nothing.
+    One aggregation, combined map-side, so a busy application is never gathered in one task.
     """
     latest = F.max_by(F.struct("taken_at", "value"), F.struct("taken_at", "dump_id"))
     return (flat.groupBy("app_id", "kind", "path", "stat").agg(latest.alias("__l"))
@@ -108,10 +111,9 @@ def latest_metric_values(flat: DataFrame) -> DataFrame:
 
 def distribution_table(dumps: DataFrame) -> DataFrame:
     """One row per histogram or timer metric per snapshot, statistics as columns."""
-    metrics = snapshot_metrics(dumps.dropDuplicates(["dump_id"]), ("histograms", "timers"),
-                               keep=("dump_id",))
+    metrics = snapshot_metrics(dumps, ("histograms", "timers"), keep=("dump_id",))
     stat_cols = [json_number(F.col("stats")[name]).alias(name) for name in DISTRIBUTION_STATS]
-    return metrics.select("dump_id", "path", "kind", *stat_cols)
+    return metrics.select("dump_id", "path", "kind", *stat_cols).dropDuplicates(["dump_id", "path", "kind"])
 
 
 # ------------------------------------------------------------ metric lines
@@ -208,10 +210,10 @@ def series_per_minute(lines: DataFrame) -> DataFrame:
 
     A point is (path, ts) and takes the value of its line with the largest
     ``line_id``; points whose value is NaN are dropped, so a later 'nan'
-    report supersedes an earlier number.
+    report supersedes an earlier number.  Lines whose time is out of range are left out.
     """
     points = (parse_metric_lines(lines)
-              .where(F.col("ok"))
+              .where("ok AND ts IS NOT NULL")
               .groupBy("path", "ts")
               .agg(F.max_by("value", "line_id").alias("value"))
               .where(~F.isnan("value")))

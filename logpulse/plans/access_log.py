@@ -16,6 +16,8 @@ from logpulse.functions.times import event_time, written_date, written_day_of_mo
 from logpulse.operators import approx, binding, forecast, traffic, visits, windows
 from logpulse.schema import RAW_ACCESS_LOG_SCHEMA
 from logpulse.session import work_dir
+from logpulse.streaming.jobs import DAILY_COUNT_SCHEMA
+from logpulse.streaming.sinks import read_partitioned
 from logpulse.tables import read_table, table_path
 
 TABLE = "access_log"
@@ -145,14 +147,17 @@ def daily_top_content_pages(spark: SparkSession, data_dir: str, n: int = 20,
 
 
 def write_daily_content_counts(counts: DataFrame, output_dir: str) -> None:
-    """Write counts partitioned by dayOfMonth, replacing only the days written."""
-    (counts.repartition("dayOfMonth").write.mode("overwrite")
+    """Write counts partitioned by dayOfMonth, replacing only the days written.
+
+    Days are spread over tasks by their size: a large one gets several files.
+    """
+    (counts.hint("rebalance", "dayOfMonth").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("dayOfMonth").parquet(output_dir))
 
 
 def read_daily_content_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select("dayOfMonth", "request", "count")
+    return read_partitioned(spark, output_dir, DAILY_COUNT_SCHEMA).select("dayOfMonth", "request", "count")
 
 
 def daily_content_counts_partitioned_write(spark: SparkSession, data_dir: str,

@@ -13,7 +13,7 @@ def metrics_dump_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.latest_metric_values(metrics_dump_flatten(spark, data_dir))
+    return metrics.latest_metric_values(metrics.flatten_snapshots(read_table(spark, data_dir, "metric_dumps"), deduplicate=False))
 
 
 def histogram_stat_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,3 +17,31 @@ def test_text_after_a_json_value_is_invalid(spark):
 def test_an_epoch_out_of_range_keeps_its_row(spark):
     lines = spark.createDataFrame([("a.b 1 1741000000000000",), ("a.b 1 1741000000",)], "line string")
     assert [(r.ok, r.ts is None) for r in parse_metric_lines(lines).orderBy(F.length("line").desc()).collect()] == [(True, True), (True, False)]
+
+
+def test_times_and_numbers_with_something_behind_them(spark):
+    from pyspark.sql import functions as F
+
+    from logpulse.functions.numbers import strict_int
+    from logpulse.functions.times import event_time
+    rows = [("2025-03-01T10:00:00Z", True), ("2025-03-01T10:00:00Z ", False), ("2025-03-01 10:00\n", False), ("2025-03-01T10:00:00.5-05:00", True)]
+    table = spark.createDataFrame(rows, "text string, fine boolean")
+    assert table.where(event_time("text").isNotNull() != F.col("fine")).count() == 0
+    numbers = spark.createDataFrame([("\x7f200",), ("200\x7f",), (" 200 ",)], "text string")
+    assert [r[0] for r in numbers.select(strict_int("text")).collect()] == [None, None, 200]
+
+
+def test_points_without_a_time_are_left_out(spark):
+    from logpulse.operators.metrics import series_per_minute
+    lines = spark.createDataFrame([(1, "a.b 1 1741000000000000"), (2, "a.b 2 1741000001000000"), (3, "a.b 3 1741000000")], "line_id long, line string")
+    assert [(r.points, r.avg_value) for r in series_per_minute(lines).collect()] == [(1, 3.0)]
+
+
+def test_no_counts_are_written_and_read_back(spark, tmp_path):
+    from logpulse.plans.access_log import read_daily_content_counts, write_daily_content_counts
+    nothing = spark.createDataFrame([], "dayOfMonth int, request string, count long")
+    write_daily_content_counts(nothing, str(tmp_path / "counts"))
+    assert read_daily_content_counts(spark, str(tmp_path / "counts")).count() == 0
+    some = spark.createDataFrame([(1, "a", 2), (None, "b", 1), (31, "é", 3)], nothing.schema)
+    write_daily_content_counts(some, str(tmp_path / "counts"))
+    assert sorted(map(str, read_daily_content_counts(spark, str(tmp_path / "counts")).collect())) == sorted(map(str, some.collect()))
