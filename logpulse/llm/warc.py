@@ -26,20 +26,20 @@ RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, pay
 READ_BYTES, READ_GAP = 8 << 20, 64 << 10
 
 
-def record_uri(page_id: int) -> str:
+def record_uri(page_id: int | str) -> str:
     return f"urn:page:{page_id}"
 
 
 def _record(row, date: str) -> bytes:
     """One record: WARC fields, the HTTP answer's head and, unless it is a revisit, its body."""
-    revisit = row.response_id is not None and row.response_id != row.page_id
+    revisit = row.refers_to is not None
     body = b"" if revisit else row.html.encode()
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row.payload_bytes}\r\n\r\n".encode()
     fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<{record_uri(row.page_id)}>",
               "WARC-Date": date, "WARC-Target-URI": " ".join((row.url or "").split()), "WARC-Payload-Digest": f"sha1:{row.payload_digest}"}
     if revisit:
         fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                   "WARC-Refers-To": f"<{record_uri(int(row.response_id))}>"}
+                   "WARC-Refers-To": f"<{record_uri(row.refers_to)}>"}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(head) + len(body))}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return f"WARC/1.1\r\n{lines}\r\n".encode() + head + body + b"\r\n\r\n"
@@ -71,7 +71,8 @@ def write_archives(pages: DataFrame, folder: str, shared_payload_bytes: int = 10
     repeated = (pages.where(large).groupBy("payload_digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("n"))
                 .where("n > 1").select(F.col("payload_digest").alias("key"), "response_id"))
     pages = (pages.withColumn("key", F.when(large, F.col("payload_digest")).otherwise(F.col("page_id").cast("string")))
-             .join(repeated, "key", "left").drop("key"))
+             .join(repeated, "key", "left")
+             .withColumn("refers_to", F.when(F.col("response_id") != F.col("page_id"), F.col("response_id").cast("string"))).drop("key", "response_id"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +82,6 @@ def write_archives(pages: DataFrame, folder: str, shared_payload_bytes: int = 10
         offset = 0
         with files.open_output_stream(f"{root}/{name}", compression=None) as archive:
             for batch in batches:
-                batch["response_id"] = batch["response_id"].astype("Int64").astype(object).where(batch["response_id"].notna(), None)
                 index = []
                 for row in batch.itertuples():
                     packed = gzip.compress(_record(row, date), compresslevel=3, mtime=0)
@@ -117,7 +117,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     block = archive.read_at(int(run["end"].max()) - start, start)
                 found = [_parsed(gzip.decompress(block[o - start:e - start])) for o, e in zip(run["offset"], run["end"])]
                 out = pd.DataFrame(found, columns=[field.split()[0] for field in RECORDS.split(", ")])
-                yield out.assign(refers_to=out["refers_to"].astype("Int64"))
+                yield out.assign(refers_to=pd.array([row["refers_to"] for row in found], dtype="Int64"))  # exact for any id
 
     return placed.mapInPandas(read, RECORDS)
 
