@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.once import computed_once
 from logpulse.functions.times import event_time, written_date, written_day_of_month
-from logpulse.operators import approx, binding, forecast, traffic, visits, windows
+from logpulse.operators import approx, binding, forecast, reports, traffic, visits, windows
 from logpulse.schema import RAW_ACCESS_LOG_SCHEMA
 from logpulse.session import work_dir
 from logpulse.streaming.jobs import DAILY_COUNT_SCHEMA
@@ -213,6 +213,16 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.page_flow(access_log(spark, data_dir))
 
 
+def site_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the site was used on each date and overall."""
+    return reports.site_usage_report(access_log(spark, data_dir))
+
+
+def broken_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs that now answer 'not found', since when, and how many visitors that turned away."""
+    return reports.broken_pages(access_log(spark, data_dir))
+
+
 # ------------------------------------------------------ approximate answers
 
 def approx_distinct_urls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,3 +374,19 @@ PAGE_FLOW_SQL = (
     "SELECT page, next_page, count(*) AS views, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share FROM ("
     "SELECT page, lead(page) OVER (PARTITION BY host, visit ORDER BY t, log_id) AS next_page "
     f"FROM ({SQL_VISITED}) WHERE page IS NOT NULL) GROUP BY page, next_page")
+
+SQL_VISITOR = "translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+SQL_USAGE = (
+    f"count(*) AS requests, count(DISTINCT {SQL_VISITOR}) AS visitors, count(*) FILTER (WHERE {SQL_IS_CONTENT.format(url=SQL_URL)}) AS page_views, "
+    f"CAST(coalesce(sum({SQL_BYTES}), 0) AS DECIMAL(38, 0)) AS bytes_sent, count(*) FILTER (WHERE {SQL_REPLY} BETWEEN 400 AND 599) AS failed_requests "
+    "FROM (SELECT DISTINCT ON (log_id) * FROM access_log)")
+SQL_DATE = f"CASE WHEN {SQL_DAY} IS NOT NULL THEN TRY_CAST(substr(timestamp, 1, 10) AS DATE) END"
+
+SITE_USAGE_REPORT_SQL = (f"SELECT {SQL_DATE} AS date, {SQL_USAGE} WHERE {SQL_DATE} IS NOT NULL GROUP BY 1 "
+                         f"UNION ALL SELECT CAST(NULL AS DATE) AS date, {SQL_USAGE}")
+
+BROKEN_PAGES_SQL = (
+    f"WITH r AS (SELECT DISTINCT ON (log_id) {SQL_URL} AS url, {SQL_EVENT_TIME} AS t, {SQL_REPLY} AS status, {SQL_VISITOR} AS visitor FROM access_log), "
+    "g AS (SELECT url, max(t) AS last_good FROM r WHERE status BETWEEN 200 AND 399 GROUP BY url) "
+    "SELECT url, last_good, min(t) AS broken_since, count(*) AS failed_requests, count(DISTINCT visitor) AS visitors "
+    "FROM r LEFT JOIN g USING (url) WHERE url <> '' AND t IS NOT NULL AND status = 404 AND (last_good IS NULL OR t > last_good) GROUP BY url, last_good")
