@@ -64,7 +64,7 @@ def curve_keys(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
 def _usable(vectors: DataFrame) -> DataFrame:
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(F.col("vec_id").isNotNull() & sound)
-    width = vectors.agg(F.min_by(F.size("embedding"), "vec_id")).first()[0]
+    width = vectors.agg(F.mode(F.size("embedding"), True)).first()[0]
     return vectors.where(F.size("embedding") == F.lit(width))
 
 
@@ -97,7 +97,7 @@ def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20) -> DataFrame
     ``vectors`` needs ``vec_id`` (unique) and ``embedding``; other columns are ignored.
     Queries are the rows whose id ``query_every`` divides; every row but the query's
     own is a candidate.  Null and zero vectors, those with null or non-finite
-    components, and those of another length than the first take no part.  Ties go to
+    components, and those of another length than most take no part.  Ties go to
     the smaller id.  Fewer candidates than ``k`` are all returned.
     """
     vectors = _usable(vectors)
