@@ -1,15 +1,20 @@
 """Finding credentials in texts: fixed patterns plus a small character network.
 
 Patterns find assignments, access keys and long hexadecimal strings.  Every other
-token that looks random enough is a candidate, which a convolutional network judges
-by its characters and those around it.  The network learns from the pattern
-findings against the remaining candidates; its probabilities are calibrated on
-held-out findings, and the cut keeps the recall that is asked for.
+token of 16 characters or more with letters and digits is a candidate, which a
+convolutional network judges by its characters and those around it.  The network
+learns credentials from the pattern findings and from drawn strings set into the
+corpus' own text; against them stand names of the same form, built from that text's
+words and numbers.  Candidates themselves carry no label and are never learned from.
+Probabilities are calibrated on held-out examples, and the cut keeps the recall that
+is asked for.
 """
 
 from __future__ import annotations
 
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,23 +34,64 @@ PATTERNS = (
 #: Tokens of 16 characters or more with a digit and a letter, for the network to judge.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@-])")
 DIGIT = re.compile("[0-9]")
-BEFORE, AFTER = 24, 8
+WORD = re.compile(r"[^\W\d_]{2,}")
+BEFORE, AFTER, PASSAGE = 24, 8, 96
 FINDING = "struct<kind:string,start:int,end:int,before:string,value:string,after:string>"
 JUDGED = "struct<kind:string,start:int,end:int,score:double>"
 
 
 def findings(text: str) -> list[tuple]:
-    """Pattern findings and further candidates of a text, each with its surroundings, by place."""
+    """Pattern findings and further candidates of a text, by place.
+
+    Each has its kind, start and end, and the credential (of an assignment, what is
+    assigned) with the characters before and after it.
+    """
     found = []
     for kind, needed, pattern, group, least in PATTERNS:
         if not needed or any(c in text for c in needed):
-            found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    covered = {place for _, a, b in found for place in range(a, b)}
+            found += [(kind, *m.span(), m.start(group)) for m in pattern.finditer(text) if len(m[group]) >= least]
+    covered = {place for _, a, b, _ in found for place in range(a, b)}
     if DIGIT.search(text):
-        found += [("model", *m.span()) for m in CANDIDATE.finditer(text) if covered.isdisjoint(range(*m.span()))]
+        found += [("model", *m.span(), m.start()) for m in CANDIDATE.finditer(text) if covered.isdisjoint(range(*m.span()))]
     order = {"assign": 0, "access": 1, "hex": 2, "model": 3}
-    return [(kind, a, b, text[max(0, a - BEFORE):a], text[a:b], text[b:b + AFTER])
-            for kind, a, b in sorted(found, key=lambda f: (f[1], order[f[0]]))]
+    return [(kind, a, b, text[max(0, own - BEFORE):own], text[own:b], text[b:b + AFTER])
+            for kind, a, b, own in sorted(found, key=lambda f: (f[1], order[f[0]]))]
+
+
+def passage(text: str) -> str:
+    """A short piece of the text, from a place that its checksum picks."""
+    start = zlib.crc32(text.encode()) % max(1, len(text) - PASSAGE + 1)
+    return text[start:start + PASSAGE]
+
+
+def _drawn_credential(rng: np.random.Generator) -> str:
+    alphabet = rng.choice(["0123456789abcdef", string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits,
+                           string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_"])
+    while not CANDIDATE.fullmatch(drawn := "".join(rng.choice(list(alphabet), rng.integers(16, 49)))):
+        pass
+    return drawn
+
+
+def _ordinary_name(words: list[str], rng: np.random.Generator) -> str:
+    """Words and numbers joined as in file names, paths, versions and dates."""
+    joint, parts = rng.choice(["-", "_", "/", "", "+"]), []
+    while len(joint.join(parts)) < 16 or not DIGIT.search(parts[-1] + parts[0]):
+        word = str(rng.choice(words))
+        number = str(rng.integers(10 ** rng.integers(1, 9)))
+        parts.append(number if parts and rng.random() < 0.4 else rng.choice([word, word.title(), word.upper()], p=[0.6, 0.3, 0.1]))
+    return joint.join(parts)
+
+
+def examples(passages: list[str], least: int = 1000, seed: int = 0) -> tuple[list[tuple[str, str, str]], np.ndarray]:
+    """A credential (label 1) and an ordinary name (label 0), each within the same passage; a few passages serve repeatedly."""
+    rng = np.random.default_rng(seed)
+    made = []
+    for text in passages * -(-least // len(passages)):
+        words = WORD.findall(text) or ["text"]
+        place = int(rng.integers(len(text) + 1))
+        before, after = text[max(0, place - BEFORE):place], text[place:place + AFTER]
+        made += [(before, _drawn_credential(rng), after), (before, _ordinary_name(words, rng), after)]
+    return made, np.tile([1, 0], len(made) // 2)
 
 
 def _codes(before: str, value: str, after: str) -> np.ndarray:
@@ -82,16 +128,14 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(examples: list[tuple[str, str, str]], labels: np.ndarray, recall: float = 0.99, steps: int = 400, seed: int = 0) -> SecretNetwork | None:
-    """Train on (before, value, after) examples; None unless both labels have ten at least.
+def fit(examples: list[tuple[str, str, str]], labels: np.ndarray, recall: float = 0.99, steps: int = 400, seed: int = 0) -> SecretNetwork:
+    """Train on (before, value, after) examples of both labels.
 
-    A fifth is held out to calibrate the probabilities and to set the highest
-    threshold that still finds the share ``recall`` of its secrets, 0.5 at least.
+    A fifth is held out to calibrate the probabilities and to set the threshold: even
+    odds, or as much less as it takes to find the share ``recall`` of its secrets.
     For half of the batches the surroundings are blanked, so that a value must also
     convince by itself.
     """
-    if min(labels.sum(), (1 - labels).sum()) < 10:
-        return None
     rng = np.random.default_rng(seed)
     length = 128  # of a training example; whole values are judged later
     codes = np.zeros((len(examples), length), int)
@@ -127,37 +171,42 @@ def fit(examples: list[tuple[str, str, str]], labels: np.ndarray, recall: float
         error = _sigmoid(slope * strengths + shift) - truth
         slope, shift = slope - 0.5 * ((error * strengths).mean() / spread**2 + 0.01 * slope), shift - 0.5 * error.mean()
     positives = np.sort(_sigmoid(slope * strengths[truth == 1] + shift))
-    return SecretNetwork(kernels, weights, slope, shift, max(0.5, float(positives[int((1 - recall) * len(positives))])))
+    return SecretNetwork(kernels, weights, slope, shift, min(0.5, float(positives[int((1 - recall) * len(positives))])))
 
 
-def secrets(docs: DataFrame, recall: float = 0.99, sample_rows: int = 4000) -> DataFrame:
+def secrets(docs: DataFrame, recall: float = 0.99, sample_rows: int = 2000) -> DataFrame:
     """``doc_id, findings`` for every document, findings by place with kind, start, end and score.
 
     ``docs`` needs ``doc_id, text``; other columns are ignored, rows are kept as they
     are, and null texts count as empty.  Pattern findings always stay, whatever the
-    network makes of them.  It is trained on at most ``sample_rows`` candidates of
-    each label (those with the smallest hashes); with too few to learn from, only
-    the patterns speak and scores are null.  Places are code points, ends exclusive.
+    network makes of them; what it finds itself has the kind ``model``.  It is trained
+    on at most ``sample_rows`` different credentials that patterns found and as many
+    different passages (those with the smallest hashes).  Places are code points, ends
+    exclusive.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "found": [findings(text) for text in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "found": [findings(text) for text in batch["text"]],
+                                "passage": [passage(text) for text in batch["text"]]})
 
     found = saved(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                  .mapInPandas(find, f"doc_id bigint, found array<{FINDING}>"), "secret-candidates")
-    examples = found.select(F.inline("found")).select((F.col("kind") != "model").cast("int").alias("label"), "before", "value", "after").distinct()
-    hashed = F.xxhash64("before", "value", "after")
-    rows = [row for label in (0, 1) for row in
-            examples.where(F.col("label") == label).orderBy(hashed, "before", "value", "after").limit(sample_rows).collect()]
-    network = fit([(r.before, r.value, r.after) for r in rows], np.array([r.label for r in rows], dtype=int), recall)
+                  .mapInPandas(find, f"doc_id bigint, found array<{FINDING}>, passage string"), "secret-candidates")
+    # credentials of the candidates' own form, each once however often it was copied
+    known = (found.select(F.inline("found")).where("kind != 'model' AND length(value) >= 16 AND value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'")
+             .groupBy("value").agg(F.min(F.struct("before", "after")).alias("around"))
+             .orderBy(F.xxhash64("value"), "value").limit(sample_rows).collect())
+    passages = [row.passage for row in found.where("passage != ''").select("passage").distinct()
+                .orderBy(F.xxhash64("passage"), "passage").limit(sample_rows).collect()]
+    made, labels = examples(passages or [" "])
+    network = fit([(r.around.before, r.value, r.around.after) for r in known] + made, np.concatenate([np.ones(len(known), int), labels]), recall)
 
     @F.pandas_udf(f"array<{JUDGED}>")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for lists in batches:
             out = []
             for own in lists:
-                scored = [(f["kind"], f["start"], f["end"], network and network.probability(f["before"], f["value"], f["after"])) for f in own]
-                out.append([f for f in scored if f[0] != "model" or network and f[3] >= network.threshold])
+                scored = [(f["kind"], f["start"], f["end"], network.probability(f["before"], f["value"], f["after"])) for f in own]
+                out.append([f for f in scored if f[0] != "model" or f[3] >= network.threshold])
             yield pd.Series(out, dtype=object)
 
     return found.select("doc_id", judged("found").alias("findings"))
