@@ -53,16 +53,20 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id, version, runs``: line ranges (first, last, from 0) that repeat an earlier passage.
 
-    Earlier means a smaller ``doc_id``, or further up in the same document.
+    Earlier means a smaller ``doc_id``, or further up in the same document.  Where a
+    passage runs into its own repetition, as equal lines in a row do, its first
+    ``min_words`` words stay whole.
     """
     windows = saved(_windows(docs, min_words), "line-windows")
     place = F.struct("doc_id", "version", "at")
     shared = (windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
               .where("a != b").select("fingerprint"))
-    here = F.struct("doc_id", "version", "first")
-    copies = windows.join(shared, "fingerprint", "left_semi")
-    sources = copies.groupBy("fingerprint", "whole").agg(F.min(here).alias("source"), F.max(here).alias("latest")).where("source != latest")
-    later = copies.join(sources, ["fingerprint", "whole"]).where(here != F.col("source")).select("doc_id", "version", "first", "last")
+    # One key for both hashes: tasks then combine a frequent passage before it is shuffled, and its join can be split.
+    copies = (windows.join(shared, "fingerprint", "left_semi")
+              .select(F.struct("fingerprint", "whole").alias("passage"), F.struct("doc_id", "version", "first", "last").alias("here")))
+    sources = copies.groupBy("passage").agg(F.min("here").alias("source"), F.max("here").alias("latest")).where("source != latest").drop("latest")
+    apart = "here.doc_id != source.doc_id OR here.version != source.version OR here.first > source.last"
+    later = copies.join(sources, "passage").where(apart).select("here.*")
     upwards = Window.partitionBy("doc_id", "version").orderBy("first", "last")
     reached = F.max("last").over(upwards.rowsBetween(Window.unboundedPreceding, -1))
     return (later.distinct().withColumn("opens", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
@@ -78,9 +82,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     first copy of a passage keeps it.  Null texts and ids are left as they are.  A
     document that only repeats others ends up with an empty text.
     """
-    runs = repeated_runs(docs, min_words).select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"), F.col("runs").alias("__runs"))
-    joined = docs.drop("removed_lines").join(runs, (F.col("doc_id") == F.col("__id")) & (_version() == F.col("__version")), "left")
-    lines, found = F.split("text", "\n"), F.col("__runs")
+    rows = docs.select("doc_id", _version().alias("version"), F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"))
+    joined = rows.join(repeated_runs(docs, min_words), ["doc_id", "version"], "left")
+    lines, found = F.split("row.text", "\n"), F.col("runs")
 
     def kept(k):  # the lines between the run before k and run k
         begin = F.when(k == 0, F.lit(0)).otherwise(F.get(found, k - 1)["last"] + 1)
@@ -89,5 +93,6 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     text = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(found)), kept)), "\n")
     removed = F.aggregate(found, F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
-    return (joined.withColumn("removed_lines", F.coalesce(removed, F.lit(0)))
-            .withColumn("text", F.when(found.isNull(), F.col("text")).otherwise(text)).drop("__id", "__version", "__runs"))
+    edited = F.when(found.isNull(), F.col("row.text")).otherwise(text)
+    others = [edited.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name != "removed_lines"]
+    return joined.select(*others, F.coalesce(removed, F.lit(0)).alias("removed_lines"))
