@@ -5,8 +5,8 @@ bring a passage nearer to an item.  Spark sums up a randomised singular value de
 of the corpus' passages.  Its strongest directions are what ordinary text has in common,
 so they are taken out, and the items are decomposed into what then sets them apart.  In
 that latent space every slice of every document is compared with every item by cosine.
-An item's threshold comes from trial leaks: reworded copies of it, put into passages of
-the corpus.  What is close is then confirmed word by word: a copy shares a long common
+An item's threshold comes from trial leaks: reworded copies of it, one put into the first
+passage of every document.  What is close is then confirmed word by word: a copy shares a long common
 subsequence with the item, a paraphrase a shorter one and the words of the item's
 answer, its last sentence.
 """
@@ -14,8 +14,10 @@ answer, its last sentence.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,16 +32,16 @@ LOST = 0.5
 ITEMS = 256
 #: Words of a block; slices are runs of blocks, of so many at least, and begin a block apart.
 BLOCK, WIDTH = 32, 3
-#: Documents that the decomposition is fitted on, passages that trial leaks are put into, and leaks that may fall below the threshold.
-FITTED, TRIALS, MISSED = 20_000, 200, 0.01
+#: Trial rewordings of each item, steps that their cosines are counted in, and share of trial leaks that may fall below the threshold.
+REWORDINGS, STEPS, MISSED = 64, 2000, 0.01
 #: Shares of an item that a copy and a paraphrase have in order; share of its answer's words in a paraphrase.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 #: Scattered words are a leak only if they hold this share of the weight of the item's rare words, which have this weight at least.
 SCATTERED, RARE = 0.45, 3.0
 #: Items of fewer words are phrases, which count only as they stand.
 PHRASE = 5
-#: Words worked on at a time; longer texts are cut, with an overlap.
-WORDS = 1 << 16
+#: Words searched at a time; longer texts are cut, with an overlap.  Passages that are decomposed at a time.
+WORDS, TOGETHER = 1 << 16, 48
 
 _PLAIN = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
@@ -63,11 +65,11 @@ def common_in_order(a: list[bytes], b: list[bytes]) -> int:
 
 def _places(own: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
     """Each word's place in the vocabulary, -1 for words that no item has."""
-    return np.fromiter((vocabulary.get(word, -1) for word in own), np.int64, len(own))
+    return np.fromiter(map(vocabulary.get, own, repeat(-1)), np.int64, len(own))
 
 
-def _weights(docs: DataFrame, vocabulary, size: int) -> tuple[np.ndarray, int]:
-    """Inverse document frequency of every word, 1 at least, so that common words count too; also the number of documents."""
+def _weights(docs: DataFrame, vocabulary, size: int) -> np.ndarray:
+    """Inverse document frequency of every word, 1 at least, so that common words count too."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, found, total = vocabulary.value.keys(), Counter(), 0
         for batch in batches:
@@ -79,14 +81,7 @@ def _weights(docs: DataFrame, vocabulary, size: int) -> tuple[np.ndarray, int]:
     counts = docs.select("text").mapInPandas(count, "place int, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(size + 1)
     n[counts["place"].to_numpy()] = counts["n"].to_numpy()
-    return 1 + np.log((n[size] + 1) / (n[:size] + 1)), int(n[size])
-
-
-def _passages(texts: Iterator[str], vocabulary: dict[bytes, int]) -> Iterator[np.ndarray]:
-    """Places of the words of passages that lie side by side."""
-    for text in texts:
-        own = _places(words(text), vocabulary)
-        yield from (own[begin:begin + BLOCK * WIDTH] for begin in range(0, len(own), BLOCK * WIDTH))
+    return 1 + np.log((n[size] + 1) / (n[:size] + 1))
 
 
 def common_directions(docs: DataFrame, vocabulary, weight: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -95,16 +90,33 @@ def common_directions(docs: DataFrame, vocabulary, weight: np.ndarray, seed: int
     Spark sums the passages' products with a random matrix; only a matrix of the
     basis' size reaches the driver.
     """
-    start = np.random.default_rng(seed).normal(size=(len(weight), COMMON))
+    start = np.random.default_rng(seed).normal(size=(len(weight), COMMON)).astype(np.float32)
     names = [f"x{i}" for i in range(COMMON)]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(weight), COMMON))
-        for own in _passages((text for batch in batches for text in batch["text"]), vocabulary.value):
-            place, times = np.unique(own[own >= 0], return_counts=True)
-            if len(place):
-                vector = weight[place] * times
-                total[place] += np.outer(vector, vector @ start[place] / (vector @ vector))
+
+        def add(parts: list[np.ndarray]) -> None:
+            """Add some passages, as a matrix over the words that they hold."""
+            passage, place = np.repeat(np.arange(len(parts)), [len(part) for part in parts]), np.concatenate(parts)
+            passage, place = passage[place >= 0], place[place >= 0]
+            used = np.flatnonzero(np.bincount(place, minlength=len(weight)))
+            column[used] = np.arange(len(used))
+            times = np.bincount(passage * len(used) + column[place], minlength=len(parts) * len(used)).reshape(len(parts), -1)
+            vectors = _unit((times * weight[used]).astype(np.float32))
+            total[used] += vectors.T @ (vectors @ start[used])
+
+        column, held = np.zeros(len(weight), np.int64), []
+        for batch in batches:
+            for text in batch["text"]:
+                own = _places(words(text), vocabulary.value)
+                for begin in range(0, len(own), BLOCK * WIDTH):
+                    held.append(own[begin:begin + BLOCK * WIDTH])
+                    if len(held) == TOGETHER:
+                        add(held)
+                        held = []
+        if held:
+            add(held)
         used = np.flatnonzero(total.any(1))
         yield pd.DataFrame(total[used], columns=names).assign(place=used)
 
@@ -115,16 +127,6 @@ def common_directions(docs: DataFrame, vocabulary, weight: np.ndarray, seed: int
     return np.linalg.qr(out)[0]
 
 
-def _trial_passages(docs: DataFrame, vocabulary) -> list[np.ndarray]:
-    """One passage each of some documents."""
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            passages = [next(_passages([text], vocabulary.value), np.zeros(0, np.int64)) for text in batch["text"]]
-            yield pd.DataFrame({"places": [own[own >= 0] for own in passages]})
-
-    return [np.array(row.places, np.int64) for row in docs.select("text").mapInPandas(first, "places array<bigint>").limit(TRIALS).collect()]
-
-
 def blocks_for(n_words: int) -> int:
     """Blocks of the slices that an item of so many words is compared with: it always fits into one."""
     width = WIDTH
@@ -137,8 +139,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
-def _latent_items(items: list[np.ndarray], weight: np.ndarray, common: np.ndarray, trials: list[np.ndarray], seed: int = 0):
-    """Latent vectors of the words, those of the items, and each item's least cosine with a passage that holds it."""
+def _latent_items(items: list[np.ndarray], weight: np.ndarray, common: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Latent vectors of the words, those of the items, and those of rewordings of each item."""
     vectors = np.zeros((len(weight), len(items)))
     for i, own in enumerate(items):
         np.add.at(vectors[:, i], own, weight[own])
@@ -148,14 +150,45 @@ def _latent_items(items: list[np.ndarray], weight: np.ndarray, common: np.ndarra
     apart = np.where(np.linalg.norm(apart, axis=0) < LOST, whole, apart)
     space = np.linalg.svd(apart, full_matrices=False)[0][:, :RANK]
     images, latent = weight[:, None] * space, _unit(vectors.T @ space)
-    around = np.array([images[own].sum(0) for own in trials]).reshape(-1, space.shape[1])
-    random, least = np.random.default_rng(seed), np.zeros(len(items))
+    random, reworded = np.random.default_rng(seed), np.zeros((REWORDINGS, len(items), space.shape[1]), np.float32)
     for i, own in enumerate(items):
-        kept = random.random((len(around), len(own))).argsort(1) < np.ceil(PARAPHRASE * len(own))  # so many words stay
-        length = blocks_for(len(own)) * BLOCK
-        leaks = kept @ images[own] + around * (length - len(own)) / (BLOCK * WIDTH)
-        least[i] = np.quantile(_unit(leaks) @ latent[i], MISSED) if len(around) else -1
-    return images.astype(np.float32), latent.astype(np.float32), least
+        kept = random.random((REWORDINGS, len(own))).argsort(1) < np.ceil(PARAPHRASE * len(own))  # so many words stay
+        reworded[:, i] = kept @ images[own]
+    return images.astype(np.float32), latent.astype(np.float32), reworded
+
+
+def _least_cosines(docs: DataFrame, vocabulary, items: list[np.ndarray], spaces: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Each item's least cosine with a passage that holds it, but for ``MISSED`` of them.
+
+    The first passage of every document takes up a rewording of every item; Spark counts the
+    cosines by steps, so only these counts reach the driver.
+    """
+    passage = BLOCK * WIDTH
+    added = np.array([(blocks_for(len(own)) * BLOCK - len(own)) / passage for own in items], np.float32)  # of what stands around
+    tables = docs.sparkSession.sparkContext.broadcast(spaces)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(len(items) * STEPS, np.int64)
+        for batch in batches:
+            firsts = [_places(words(" ".join((text or "").split(None, passage)[:passage]))[:passage], vocabulary.value) for text in batch["text"]]
+            wording = np.array([zlib.crc32(own.tobytes()) % REWORDINGS for own in firsts])
+            for k, (images, latent, reworded) in enumerate(tables.value):
+                around = np.array([images[own[own >= 0]].sum(0) for own in firsts], np.float32).reshape(-1, images.shape[1])
+                share = added[k * ITEMS:k * ITEMS + len(latent)]
+                for w in np.unique(wording):
+                    leak, own = reworded[w], around[wording == w]
+                    along = (leak * latent).sum(1) + share * (own @ latent.T)
+                    length = (leak**2).sum(1) + 2 * share * (own @ leak.T) + share**2 * (own**2).sum(1)[:, None]
+                    step = ((along / np.sqrt(np.maximum(length, 1e-9)) + 1) * (STEPS / 2)).astype(np.int64).clip(0, STEPS - 1)
+                    counts += np.bincount((step + (k * ITEMS + np.arange(len(latent))) * STEPS).ravel(), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"place": used, "n": counts[used]})
+
+    sums = docs.select("text").mapInPandas(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(items) * STEPS, np.int64)
+    counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    below = counts.reshape(-1, STEPS).cumsum(1)
+    return (below > MISSED * below[:, -1:]).argmax(1) * (2 / STEPS) - 1
 
 
 def _confirmed(item: list[bytes], answer: set[bytes], rare: dict[bytes, float], passage: list[bytes]) -> tuple[float, float] | None:
@@ -203,14 +236,15 @@ def _near(parts: list[np.ndarray], spaces: list[tuple]) -> Iterator[tuple[int, i
 def _latent_spaces(docs: DataFrame, items: list[list[bytes]], vocabulary) -> tuple[np.ndarray, list[tuple]]:
     """Word weights, and for every ``ITEMS`` items their latent space with the items by width of the slices they need."""
     known = vocabulary.value
-    weight, total = _weights(docs, vocabulary, len(known))
-    fitted = docs.sample(min(1.0, FITTED / max(total, 1)), seed=0)
-    common, trials = common_directions(fitted, vocabulary, weight), _trial_passages(fitted, vocabulary)
+    weight = _weights(docs, vocabulary, len(known))
+    common = common_directions(docs, vocabulary, weight)
+    places = [_places(item, known) for item in items]
+    fitted = [_latent_items(places[start:start + ITEMS], weight, common) for start in range(0, len(items), ITEMS)]
+    thresholds = _least_cosines(docs, vocabulary, places, fitted)
     spaces = []
-    for start in range(0, len(items), ITEMS):
-        group = [_places(item, known) for item in items[start:start + ITEMS]]
-        images, latent, least = _latent_items(group, weight, common, trials)
-        widths = np.array([blocks_for(len(own)) for own in group])
+    for k, (images, latent, _) in enumerate(fitted):
+        start = k * ITEMS
+        widths, least = np.array([blocks_for(len(own)) for own in places[start:start + ITEMS]]), thresholds[start:start + ITEMS]
         spaces.append((images, {int(width): (start + np.flatnonzero(widths == width), latent[widths == width], least[widths == width]) for width in np.unique(widths)}))
     return weight, spaces
 
@@ -223,8 +257,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFram
     needs ``item_id, text``; other columns are ignored.  Null and empty texts hold
     nothing.  Items of fewer than ``PHRASE`` words are found only where all their words
     stand in a row; those of fewer than ``min_words`` words are left out.
-    Word frequencies cover all documents and every slice is searched; the latent space alone
-    is fitted on about ``FITTED`` documents.  The benchmark is taken to fit in memory.
+    Word frequencies, latent space and thresholds come from all documents, and every slice is
+    searched.  The benchmark is taken to fit in memory.
     """
     items = [(r["item_id"], words(r["text"]), words(re.split(r"[.!?]\s+", r["text"].strip())[-1]))
              for r in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct().orderBy("item_id", "text").collect()]

@@ -201,5 +201,27 @@ def test_long_items_are_found_whole(spark):
     assert [(r.doc_id, r.overlap) for r in decontamination.leaks(docs(spark, texts), benchmark).collect()] == [(1, 1.0)]
 
 
+def test_latent_space_and_thresholds_use_every_document(spark, monkeypatch):
+    def no_sample(*args, **kwargs):
+        raise AssertionError("documents were left out")
+
+    monkeypatch.setattr(type(spark.range(1)), "sample", no_sample)
+    monkeypatch.setattr(type(spark.range(1)), "limit", no_sample)
+    vocabulary = spark.sparkContext.broadcast({word.encode(): i for i, word in enumerate(WORDS)})
+    rows = docs(spark, {i: " ".join(WORDS[i:i + 150]) for i in range(250)} | {250: None, 251: "none known"})
+    weight = np.linspace(1, 2, len(WORDS))
+    expected = np.zeros((len(WORDS), decontamination.COMMON))
+    start = np.random.default_rng(0).normal(size=expected.shape)
+    for i in range(250):
+        for begin, end in ((i, i + 96), (i + 96, i + 150)):
+            passage = np.where((np.arange(len(WORDS)) >= begin) & (np.arange(len(WORDS)) < end), weight, 0)
+            if passage.any():
+                expected += np.outer(passage, passage @ start) / (passage @ passage)
+    basis = decontamination.common_directions(rows, vocabulary, weight)
+    assert np.allclose(basis @ (basis.T @ expected), expected, atol=1e-3)
+    found, spaces = decontamination._latent_spaces(rows, [[word.encode() for word in WORDS[100:130]]], vocabulary)
+    assert len(found) == len(WORDS) and all(-1 < least[0] < 1 for _, by_width in spaces for _, _, least in by_width.values())
+
+
 def texts_before():
     return " ".join(WORDS[:50])
