@@ -221,6 +221,21 @@ def test_queue_feeds_one_dataset_per_batch(spark, scratch):
         0: [(1, "a"), (2, "b")], 2: [(1, "c")], 3: [(i + 1, f"v{i}") for i in range(10)]}
 
 
+def test_queue_batch_reads_its_own_position_when_its_turn_comes(spark, scratch, monkeypatch):
+    def put(position):
+        rows = spark.createDataFrame([(position, f"v{position}")], "line_no long, value string")
+        rows.write.parquet(f"{scratch}/queue/position={position}")
+
+    def show(*said):  # the second dataset is queued while the first is shown
+        if said == ("batch 0",):
+            put(1)
+
+    monkeypatch.setattr(jobs, "print", show, raising=False)
+    put(0)
+    result = jobs.queue_stream_job(spark, f"{scratch}/queue", 2, f"{scratch}/out", f"{scratch}/cp", "line_no")
+    assert sorted((r.batch_id, r.value) for r in result.collect()) == [(0, "v0"), (1, "v1")]
+
+
 def test_queue_positions_follow_arrival(spark):
     rows = spark.createDataFrame([("b", 5), ("a", 5), ("c", 1), ("b", 9)], "file string, arrived long")
     got = {r.file: r.position for r in queue_positions(rows, "file", [F.min("arrived")]).collect()}
