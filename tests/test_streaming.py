@@ -205,6 +205,12 @@ def test_throttled_replay_and_batch_counts(spark, scratch):
     assert got == [(i, f"f{i}.json", i + 1) for i in range(7)]
 
 
+def test_local_checkpoints_are_written_without_shell_commands(spark, scratch):
+    write_files(f"{scratch}/in", [("a.json", ["x"])])
+    jobs.start_batch_line_counts(log_replay(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp").wait()
+    assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass").endswith(".FileSystemBasedCheckpointFileManager")
+
+
 def test_queue_feeds_one_dataset_per_batch(spark, scratch):
     lines = spark.createDataFrame([("q0", 1, "a"), ("q0", 2, "b"), ("q2", 3, "c")] +
                                   [("q3", 10 + i, f"v{i}") for i in range(12)],
