@@ -5,7 +5,7 @@ bring a passage nearer to an item.  Spark sums up a randomised singular value de
 of the corpus' passages.  Its strongest directions are what ordinary text has in common,
 so they are taken out, and the items are decomposed into what then sets them apart.  In
 that latent space every slice of every document is compared with every item by cosine.
-An item's threshold comes from trial leaks: reworded copies of it, one put into the first
+An item's threshold comes from trial leaks: reworded copies of it, one put into every
 passage of every document.  What is close is then confirmed word by word: a copy shares a long common
 subsequence with the item, a paraphrase a shorter one and the words of the item's
 answer, its last sentence.
@@ -40,8 +40,8 @@ COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 SCATTERED, RARE = 0.45, 3.0
 #: Items of fewer words are phrases, which count only as they stand.
 PHRASE = 5
-#: Words searched at a time; longer texts are cut, with an overlap.  Passages that are decomposed at a time.
-WORDS, TOGETHER = 1 << 16, 48
+#: Words searched at a time; longer texts are cut, with an overlap.  Passages that are decomposed, and that take up trial leaks, at a time.
+WORDS, TOGETHER, TRIALS = 1 << 16, 48, 4096
 
 _PLAIN = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
@@ -160,7 +160,7 @@ def _latent_items(items: list[np.ndarray], weight: np.ndarray, common: np.ndarra
 def _least_cosines(docs: DataFrame, vocabulary, items: list[np.ndarray], spaces: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
     """Each item's least cosine with a passage that holds it, but for ``MISSED`` of them.
 
-    The first passage of every document takes up a rewording of every item; Spark counts the
+    Every passage of every document takes up a rewording of every item; Spark counts the
     cosines by steps, so only these counts reach the driver.
     """
     passage = BLOCK * WIDTH
@@ -169,18 +169,32 @@ def _least_cosines(docs: DataFrame, vocabulary, items: list[np.ndarray], spaces:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(len(items) * STEPS, np.int64)
-        for batch in batches:
-            firsts = [_places(words(" ".join((text or "").split(None, passage)[:passage]))[:passage], vocabulary.value) for text in batch["text"]]
-            wording = np.array([zlib.crc32(own.tobytes()) % REWORDINGS for own in firsts])
+
+        def add(parts: list[np.ndarray]) -> None:
+            wording = np.array([zlib.crc32(own.tobytes()) % REWORDINGS for own in parts])
             for k, (images, latent, reworded) in enumerate(tables.value):
-                around = np.array([images[own[own >= 0]].sum(0) for own in firsts], np.float32).reshape(-1, images.shape[1])
+                around = np.array([images[own[own >= 0]].sum(0) for own in parts], np.float32).reshape(-1, images.shape[1])
                 share = added[k * ITEMS:k * ITEMS + len(latent)]
+                first, found = (k * ITEMS + np.arange(len(latent))) * STEPS, []
                 for w in np.unique(wording):
                     leak, own = reworded[w], around[wording == w]
                     along = (leak * latent).sum(1) + share * (own @ latent.T)
                     length = (leak**2).sum(1) + 2 * share * (own @ leak.T) + share**2 * (own**2).sum(1)[:, None]
                     step = ((along / np.sqrt(np.maximum(length, 1e-9)) + 1) * (STEPS / 2)).astype(np.int64).clip(0, STEPS - 1)
-                    counts += np.bincount((step + (k * ITEMS + np.arange(len(latent))) * STEPS).ravel(), minlength=len(counts))
+                    found.append((step + first).ravel())
+                counts[:] += np.bincount(np.concatenate(found), minlength=len(counts))
+
+        held = []
+        for batch in batches:
+            for text in batch["text"]:
+                own = _places(words(text), vocabulary.value)
+                for begin in range(0, max(1, len(own)), passage):
+                    held.append(own[begin:begin + passage])
+                    if len(held) == TRIALS:
+                        add(held)
+                        held = []
+        if held:
+            add(held)
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"place": used, "n": counts[used]})
 

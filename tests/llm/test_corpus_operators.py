@@ -223,5 +223,15 @@ def test_latent_space_and_thresholds_use_every_document(spark, monkeypatch):
     assert len(found) == len(WORDS) and all(-1 < least[0] < 1 for _, by_width in spaces for _, _, least in by_width.values())
 
 
+def test_thresholds_count_every_passage(spark):
+    vocabulary = spark.sparkContext.broadcast({word.encode(): i for i, word in enumerate(WORDS)})
+    items = [np.arange(begin, begin + 30) for begin in (0, 100, 150)]
+    spaces = [decontamination._latent_items(items, np.ones(len(WORDS)), np.zeros((len(WORDS), 1)))]
+    first, later = "other " * 96, " ".join(WORDS[100:130])
+    alone = decontamination._least_cosines(docs(spark, dict.fromkeys(range(20), first)), vocabulary, items, spaces)
+    both = decontamination._least_cosines(docs(spark, dict.fromkeys(range(20), first + later)), vocabulary, items, spaces)
+    assert both[0] < alone[0] - 0.1
+
+
 def texts_before():
     return " ".join(WORDS[:50])
