@@ -199,6 +199,9 @@ def test_throttled_replay_and_batch_counts(spark, scratch):
     write_files(folder, [(f"f{i}.json", ["l"] * (i + 1)) for i in range(7)] + [("skip.txt", ["x"])])
     files = jobs.start_batch_file_counts(throttled_replay(spark, folder, 5), f"{scratch}/o1", f"{scratch}/c1").wait()
     assert sorted((r.batch_id, r.files, r.lines) for r in files.result().collect()) == [(0, 5, 15), (1, 2, 13)]
+    tracker = spark.sparkContext.statusTracker()
+    counted = tracker.getJobIdsForGroup(str(files.queries[0].runId))
+    assert len(counted) == 2 and all(len(tracker.getJobInfo(job).stageIds) == 1 for job in counted)  # no shuffle
     per_file = jobs.start_batch_line_counts(log_replay(spark, folder, max_files_per_trigger=1),
                                             f"{scratch}/o2", f"{scratch}/c2").wait()
     got = sorted((r.batch_id, r.file_name, r["count"]) for r in per_file.result().collect())
