@@ -15,15 +15,18 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.llm.storage import saved
+
 #: Directions of the corpus that are taken out, and directions that the items are compared in.
 COMMON, RANK = 32, 64
 #: An item of which less than this length is left without the common directions keeps them.
@@ -43,17 +46,23 @@ PHRASE = 5
 #: Words searched at a time; longer texts are cut, with an overlap.  Passages that are decomposed, and that take up trial leaks, at a time.
 WORDS, TOGETHER, TRIALS = 1 << 16, 48, 4096
 
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _PLAIN = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
 
+def _plain(text: str | None) -> bytes:
+    """The text in UTF-8 with letters of all scripts in one case and spaces for ASCII punctuation."""
+    return (text or "").casefold().encode().translate(_PLAIN).strip()
+
+
 def words(text: str | None) -> list[bytes]:
     """Words in UTF-8 with letters of all scripts in one case, without ASCII punctuation."""
-    return (text or "").casefold().encode().translate(_PLAIN).split()
+    return _plain(text).split()
 
 
-def common_in_order(a: list[bytes], b: list[bytes]) -> int:
+def common_in_order(a: list, b: list) -> int:
     """Length of the longest common subsequence; the bits of one number stand for ``a``."""
-    places: dict[bytes, int] = {}
+    places: dict = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     free = full = (1 << len(a)) - 1
@@ -68,17 +77,52 @@ def _places(own: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(vocabulary.get, own, repeat(-1)), np.int64, len(own))
 
 
+def _texts_places(texts: list[str | None], vocabulary: dict[bytes, int]) -> Iterator[np.ndarray]:
+    """``_places`` of the words of each text, in 32 bits; all texts are split and looked up at once."""
+    def strings(values: list[bytes | None]) -> pa.Array:
+        return pa.array(values, pa.large_binary()).cast(pa.large_string())
+
+    split = pc.ascii_split_whitespace(strings([_plain(text) or None for text in texts]))
+    found = pc.index_in(split.flatten(), strings(list(vocabulary))).fill_null(len(vocabulary))
+    places = np.array([*vocabulary.values(), -1], np.int32)[found.to_numpy()]
+    sizes = pc.list_value_length(split).fill_null(0).to_numpy()
+    for end, size in zip(sizes.cumsum(), sizes):
+        yield places[end - size:end]
+
+
+def placed(docs: DataFrame, vocabulary) -> DataFrame:
+    """``doc_id, places``: documents as their words' places in the vocabulary, packed; such documents stay as they are."""
+    if "places" in docs.columns:
+        return docs
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [places.tobytes() for places in _texts_places(batch["text"].to_pylist(), vocabulary.value)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "places"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, "doc_id bigint, places binary")
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.int32)
+
+
 def _weights(docs: DataFrame, vocabulary, size: int) -> np.ndarray:
     """Inverse document frequency of every word, 1 at least, so that common words count too."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, found, total = vocabulary.value.keys(), Counter(), 0
+        found, last, total = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64), 0
         for batch in batches:
-            for text in batch["text"]:
-                found.update(known & words(text))
+            for packed in batch["places"]:
+                own = np.maximum(_unpacked(packed), -1)
+                order = np.arange(len(own))
+                last[own] = order
+                found[own[last[own] == order]] += 1  # each word counts where it stands last
             total += len(batch)
-        yield pd.DataFrame({"place": [size, *map(vocabulary.value.get, found)], "n": [total, *found.values()]})
+        found[size] = total
+        used = np.flatnonzero(found)
+        yield pd.DataFrame({"place": used, "n": found[used]})
 
-    counts = docs.select("text").mapInPandas(count, "place int, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = placed(docs, vocabulary).select("places").mapInPandas(count, "place int, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(size + 1)
     n[counts["place"].to_numpy()] = counts["n"].to_numpy()
     return 1 + np.log((n[size] + 1) / (n[:size] + 1))
@@ -108,8 +152,8 @@ def common_directions(docs: DataFrame, vocabulary, weight: np.ndarray, seed: int
 
         column, held = np.zeros(len(weight), np.int64), []
         for batch in batches:
-            for text in batch["text"]:
-                own = _places(words(text), vocabulary.value)
+            for packed in batch["places"]:
+                own = _unpacked(packed)
                 for begin in range(0, len(own), BLOCK * WIDTH):
                     held.append(own[begin:begin + BLOCK * WIDTH])
                     if len(held) == TOGETHER:
@@ -120,7 +164,7 @@ def common_directions(docs: DataFrame, vocabulary, weight: np.ndarray, seed: int
         used = np.flatnonzero(total.any(1))
         yield pd.DataFrame(total[used], columns=names).assign(place=used)
 
-    sums = (docs.select("text").mapInPandas(partial, ", ".join(f"{x} double" for x in names) + ", place int")
+    sums = (placed(docs, vocabulary).select("places").mapInPandas(partial, ", ".join(f"{x} double" for x in names) + ", place int")
             .groupBy("place").agg(*(F.sum(x).alias(x) for x in names)).toArrow())
     out = np.zeros((len(weight), COMMON))
     out[sums["place"].to_numpy()] = np.column_stack([sums[x].to_numpy() for x in names])
@@ -135,6 +179,17 @@ def blocks_for(n_words: int) -> int:
     return width
 
 
+def _sums(images: np.ndarray, run: np.ndarray, place: np.ndarray, runs: int) -> np.ndarray:
+    """Sum of the images of the words of each run; few runs at a time, so that they stay in the processor's cache."""
+    sums = np.zeros((runs, images.shape[1]), np.float32)
+    run, place = run[place >= 0], place[place >= 0]
+    firsts = np.append(np.flatnonzero(np.diff(run, prepend=-1)), len(run))
+    for k in range(0, len(firsts) - 1, TOGETHER):
+        begins, end = firsts[k:min(k + TOGETHER, len(firsts) - 1)], firsts[min(k + TOGETHER, len(firsts) - 1)]
+        sums[run[begins]] = np.add.reduceat(images.take(place[begins[0]:end], axis=0), begins - begins[0])
+    return sums
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
@@ -172,8 +227,9 @@ def _least_cosines(docs: DataFrame, vocabulary, items: list[np.ndarray], spaces:
 
         def add(parts: list[np.ndarray]) -> None:
             wording = np.array([zlib.crc32(own.tobytes()) % REWORDINGS for own in parts])
+            run, place = np.repeat(np.arange(len(parts)), [len(own) for own in parts]), np.concatenate(parts)
             for k, (images, latent, reworded) in enumerate(tables.value):
-                around = np.array([images[own[own >= 0]].sum(0) for own in parts], np.float32).reshape(-1, images.shape[1])
+                around = _sums(images, run, place, len(parts))
                 share = added[k * ITEMS:k * ITEMS + len(latent)]
                 first, found = (k * ITEMS + np.arange(len(latent))) * STEPS, []
                 for w in np.unique(wording):
@@ -186,8 +242,8 @@ def _least_cosines(docs: DataFrame, vocabulary, items: list[np.ndarray], spaces:
 
         held = []
         for batch in batches:
-            for text in batch["text"]:
-                own = _places(words(text), vocabulary.value)
+            for packed in batch["places"]:
+                own = np.maximum(_unpacked(packed), -1).astype(np.int64)
                 for begin in range(0, max(1, len(own)), passage):
                     held.append(own[begin:begin + passage])
                     if len(held) == TRIALS:
@@ -198,20 +254,20 @@ def _least_cosines(docs: DataFrame, vocabulary, items: list[np.ndarray], spaces:
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"place": used, "n": counts[used]})
 
-    sums = docs.select("text").mapInPandas(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    sums = placed(docs, vocabulary).select("places").mapInPandas(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(items) * STEPS, np.int64)
     counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
     below = counts.reshape(-1, STEPS).cumsum(1)
     return (below > MISSED * below[:, -1:]).argmax(1) * (2 / STEPS) - 1
 
 
-def _confirmed(item: list[bytes], answer: set[bytes], rare: dict[bytes, float], passage: list[bytes]) -> tuple[float, float] | None:
+def _confirmed(item: list[int], answer: set[int], rare: dict[int, float], passage: list[int]) -> tuple[float, float] | None:
     """Shares of the item and its answer in a passage, or None if that is no leak.
 
     Common words turn up in order in any long passage.  So the words must lie within
     twice the item's length, or the item's rare words must be among them.
     """
-    def shares(part: list[bytes]) -> tuple[float, float] | None:
+    def shares(part: list[int]) -> tuple[float, float] | None:
         overlap = common_in_order(item, part) / len(item)
         share = len(answer.intersection(part)) / max(len(answer), 1)
         return (overlap, share) if overlap >= COPY or overlap >= PARAPHRASE and share >= ANSWER else None
@@ -223,34 +279,46 @@ def _confirmed(item: list[bytes], answer: set[bytes], rare: dict[bytes, float],
     return max(filter(None, (shares(passage[k:k + 2 * len(item)]) for k in starts)), default=None)
 
 
-def _near(parts: list[np.ndarray], spaces: list[tuple]) -> Iterator[tuple[int, int, int]]:
-    """(part, first word, item) for slices of the parts that are close to an item in one of the latent spaces."""
+def _distinct_held(text: np.ndarray, begins: np.ndarray, ends: np.ndarray, distinct: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """How many of the distinct words stand in each passage of the text; ``bits`` has a zero for every place and is left so."""
+    # Short passages are filled up with their last word, which adds none.
+    passages = text[np.minimum(begins[:, None] + np.arange((ends - begins).max()), ends[:, None] - 1)]
+    held = np.zeros(len(begins), np.int64)
+    for start in range(0, len(distinct), 64):
+        some = distinct[start:start + 64]
+        bits[some] = _BITS[:len(some)]
+        held += np.bitwise_count(np.bitwise_or.reduce(bits[passages], axis=1))
+        bits[some] = 0
+    return held
+
+
+def _near(parts: list[np.ndarray], spaces: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each item with the slices of the parts that are close to it in its latent space: their parts and first words."""
     counts = np.array([-(-len(part) // BLOCK) for part in parts])
     bases = np.cumsum(counts) - counts
     block = np.concatenate([base + np.arange(len(part)) // BLOCK for base, part in zip(bases, parts)])
     place = np.concatenate(parts)
-    block, place = block[place >= 0], place[place >= 0]
-    if not len(place):
+    if not (place >= 0).any():
         return
-    firsts = np.flatnonzero(np.diff(block, prepend=-1))
     for images, by_width in spaces:
         sums = np.zeros((counts.sum() + 1, images.shape[1]))
-        sums[block[firsts] + 1] = np.add.reduceat(images[place], firsts)
-        sums = sums.cumsum(0)
+        _sums(images, block, place, counts.sum()).cumsum(0, np.float64, sums[1:])
         for width, (items, latent, least) in by_width.items():
             slices = np.maximum(counts - width + 1, 1)
             part = np.repeat(np.arange(len(parts)), slices)
             step = np.arange(len(part)) - np.repeat(np.cumsum(slices) - slices, slices)
             begin = bases[part] + step
             vectors = _unit(sums[np.minimum(begin + width, bases[part] + counts[part])] - sums[begin]).astype(np.float32)
-            for row, item in zip(*np.nonzero(vectors @ latent.T >= least)):
-                yield part[row], step[row] * BLOCK, items[item]
+            item, row = np.nonzero((vectors @ latent.T >= least).T)
+            for rows in np.split(row, np.flatnonzero(np.diff(item)) + 1) if len(row) else ():
+                yield items[item[0]], part[rows], step[rows] * BLOCK
+                item = item[len(rows):]
 
 
 def _latent_spaces(docs: DataFrame, items: list[list[bytes]], vocabulary) -> tuple[np.ndarray, list[tuple]]:
     """Word weights, and for every ``ITEMS`` items their latent space with the items by width of the slices they need."""
     known = vocabulary.value
-    weight = _weights(docs, vocabulary, len(known))
+    weight = _weights(docs, vocabulary, max(known.values()) + 1)
     common = common_directions(docs, vocabulary, weight)
     places = [_places(item, known) for item in items]
     fitted = [_latent_items(places[start:start + ITEMS], weight, common) for start in range(0, len(items), ITEMS)]
@@ -281,43 +349,55 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFram
     spark = docs.sparkSession
     if not items:
         return spark.createDataFrame([], schema)
-    phrases: dict[bytes, list[tuple[int, list[bytes]]]] = {}
+    known = {word: i for i, word in enumerate(sorted({word for _, own, _ in items if len(own) >= PHRASE for word in own}))}
+    # Words that only phrases and answers have are looked for, but are no part of the vectors: they have places below -1.
+    known |= {word: -2 - i for i, word in enumerate(sorted({word for _, own, answer in items for word in own + answer} - known.keys()))}
+    vocabulary = spark.sparkContext.broadcast(known)
+    docs = saved(placed(docs.select("doc_id", "text"), vocabulary), "document-words")
+    phrases: dict[int, list[tuple[int, list[int]]]] = {}
     for item_id, own, _ in items:
         if len(own) < PHRASE:
-            phrases.setdefault(own[0], []).append((item_id, own))
+            phrases.setdefault(known[own[0]], []).append((item_id, [known[word] for word in own]))
     items = [item for item in items if len(item[1]) >= PHRASE]
-    known = {word: i for i, word in enumerate(sorted({word for _, own, _ in items for word in own}))}
-    vocabulary = spark.sparkContext.broadcast(known)
     weight, spaces = _latent_spaces(docs, [item for _, item, _ in items], vocabulary) if items else (np.zeros(0), [])
-    rare = [{word: weight[known[word]]**2 for word in {*item} if weight[known[word]] >= RARE} for _, item, _ in items]
-    tables = spark.sparkContext.broadcast(([(item_id, item, {*item}, {*answer}, own) for (item_id, item, answer), own in zip(items, rare)], spaces))
+    items = [(item_id, [known[word] for word in item], {known[word] for word in answer}) for item_id, item, answer in items]
+    rare = [{place: weight[place]**2 for place in {*item} if weight[place] >= RARE} for _, item, _ in items]
+    tables = spark.sparkContext.broadcast(([(item_id, item, np.unique(item), answer, own) for (item_id, item, answer), own in zip(items, rare)], spaces))
+    longest = max((len(item) for _, item, _ in items), default=0)
     overlap = BLOCK * max((width for _, by_width in spaces for width in by_width), default=WIDTH)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items, spaces = tables.value
+        bits = np.zeros(len(vocabulary.value) + 1, np.uint64)
 
         def confirmed(held: list[tuple]) -> dict[tuple[int, int], tuple[float, float]]:
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for part, begin, i in _near([places for *_, places in held], spaces):
-                doc_id, own, offset, _ = held[part]
+            # What stands around a part belongs to the passages at its ends.
+            first = np.array([min(offset, longest) for _, _, offset, _ in held])
+            around = [own[offset - before:offset + len(places) + longest] for before, (_, own, offset, places) in zip(first, held)]
+            text, ends = np.concatenate(around), np.cumsum([len(own) for own in around])
+            starts = ends - [len(own) for own in around]
+            for i, part, begin in _near([places for *_, places in held], spaces):
                 item_id, item, distinct, answer, rare = items[i]
-                begin = int(begin + offset)
-                passage = own[max(0, begin - len(item)):begin + blocks_for(len(item)) * BLOCK + len(item)]
-                if len(distinct.intersection(passage)) >= PARAPHRASE * len(item) - (len(item) - len(distinct)):
-                    found = _confirmed(item, answer, rare, passage)
+                begin = starts[part] + first[part] + begin
+                end = np.minimum(begin + blocks_for(len(item)) * BLOCK + len(item), ends[part])
+                begin = np.maximum(begin - len(item), starts[part])
+                enough = _distinct_held(text, begin, end, distinct, bits) >= PARAPHRASE * len(item) - (len(item) - len(distinct))
+                for k in np.flatnonzero(enough):
+                    found = _confirmed(item, answer, rare, text[begin[k]:end[k]].tolist())
                     if found:
-                        best[doc_id, item_id] = max(best.get((doc_id, item_id), found), found)
+                        key = held[part[k]][0], item_id
+                        best[key] = max(best.get(key, found), found)
             return best
 
         for batch in batches:
             found, held, size = {}, [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                own = words(text)
-                for i, word in enumerate(own) if phrases else ():
-                    found |= {(doc_id, item_id): (1.0, 1.0) for item_id, phrase in phrases.get(word, ()) if own[i:i + len(phrase)] == phrase}
-                places = _places(own, vocabulary.value)
-                for offset in range(0, max(1, len(own) - overlap), WORDS) if own else ():
-                    held.append((doc_id, own, offset, places[offset:offset + WORDS + overlap]))
+            for doc_id, packed in zip(batch["doc_id"], batch["places"]):
+                own = _unpacked(packed)
+                for i in np.flatnonzero(np.isin(own, [*phrases])) if phrases else ():
+                    found |= {(doc_id, item_id): (1.0, 1.0) for item_id, phrase in phrases[own[i]] if own[i:i + len(phrase)].tolist() == phrase}
+                for offset in range(0, max(1, len(own) - overlap), WORDS) if len(own) else ():
+                    held.append((doc_id, own, offset, own[offset:offset + WORDS + overlap]))
                     size += len(held[-1][3])
                     if size >= WORDS:
                         for key, shares in confirmed(held).items():
@@ -327,4 +407,4 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFram
                 found[key] = max(found.get(key, shares), shares)
             yield pd.DataFrame([(*key, *shares) for key, shares in found.items()], columns=["doc_id", "item_id", "overlap", "answer"])
 
-    return docs.select("doc_id", "text").mapInPandas(search, schema)
+    return docs.mapInPandas(search, schema)

@@ -194,6 +194,21 @@ def test_short_items_are_found_as_they_stand(spark):
     assert decontamination.leaks(docs(spark, texts), benchmark.where("item_id < 3"), min_words=5).count() == 0
 
 
+def test_leak_search_reads_every_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    item = " ".join(WORDS[100:130])
+    benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    texts = docs(spark, {i: texts_before() for i in range(20)} | {20: item}).withColumn("text", counted("text"))
+    assert [r.doc_id for r in decontamination.leaks(texts, benchmark).collect()] == [20]
+    assert read.value == 21
+
+
 def test_long_items_are_found_whole(spark):
     item = " ".join(f"p{i}" for i in range(700))
     benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
