page_flow: shuffle requests once, by host and half hour

Symptom: page_flow wrote 761 MB of shuffle data and read 1,113 MB for 3.0 million log records (60 MB of Parquet).
Evidence: Records were shuffled by log_id to drop copies, then again by host and half hour to order pages and to fold requests.
Fix: Requests are dealt out by host and half hour at once. Copies of a record meet there too, so dropping them, ordering and folding need no other shuffle. A busy host is still spread over its half hours, but one half hour of one host is now folded in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 943 -> 551 s, shuffle 7.55 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 503 -> 508 MB; at 6 GB of input CPU 4375 -> 2412 s, shuffle 40.50 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 470 -> 411 MB; with hot keys, at 1 GB of input CPU 910 -> 587 s, shuffle 7.51 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 505 -> 539 MB.

@@ -1,8 +1,8 @@
 """Visits: what each client host requested without a longer break.
 
 All of a host's requests in one slot of the clock as long as the greatest break belong to
-one visit, so requests are first folded into slots.  That happens before the shuffle,
-and what is then sorted per host is one row per slot, however busy the host is.
+one visit.  Requests are shuffled once, by host and slot, which spreads a busy host over the
+clock, and are folded into slots there.  What is then sorted per host is one row per slot.
 """
 
 from __future__ import annotations
@@ -27,13 +27,15 @@ def visitor(host: str = "host"):
 def visitor_requests(logs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """``host, event_time, log_id, page, slot``: each request once, with the URL if it asks for a content page.
 
-    Requests without a host or a readable time are left out.
+    Requests without a host or a readable time are left out.  Records with the same ``log_id`` are copies,
+    so they meet in the partition of their host and slot, and grouping by both needs no other shuffle.
     """
     page = F.when(is_content_request("request"), matched_request_url("request"))
     rows = computed_once(logs, ["log_id"], {"host": visitor(), "event_time": event_time("timestamp"), "page": page})
     slot = F.floor(F.unix_micros("event_time") / F.lit(gap_minutes * 60_000_000))
-    return (rows.where("host IS NOT NULL AND event_time IS NOT NULL").dropDuplicates(["log_id"])
-            .select("host", "event_time", "log_id", "page", slot.alias("slot")))
+    return (rows.where("host IS NOT NULL AND event_time IS NOT NULL")
+            .select("host", "event_time", "log_id", "page", slot.alias("slot"))
+            .repartition("host", "slot").dropDuplicates(["host", "slot", "event_time", "log_id"]))
 
 
 def _slots(requests: DataFrame, gap_minutes: int) -> DataFrame:

@@ -27,6 +27,26 @@ def test_a_break_of_exactly_the_gap_does_not_end_a_visit(spark):
     assert found == [("a.example", 1, 0, None, None), ("a.example", 3, 2, "/a.html", "/b.html"), ("É.example", 1, 0, None, None), ("é.example", 1, 1, "/a.html", "/a.html")]
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_requests_are_shuffled_once_and_their_slots_once(spark):
+    assert shuffles(visits.visitor_sessions(logs(spark, [(1, "a", 0, get("/a.html"))]))) == 2
+
+
+def test_copies_count_once_wherever_they_are_stored(spark):
+    rows = [(1, "a", 0, get("/a.html")), (2, "a", 0, get("/b.html")), (3, "a", 0, None), (4, "", 9, get("/a.html")), (5, None, 9, get("/a.html")),
+            (6, "a", None, get("/a.html")), (7, "A", 1790, get("/a.html")), (8, "a", 1810, ""), (9, "a", 3700, get("/b.html"))]
+    once = logs(spark, rows).dropDuplicates()
+    copies = once.union(once).union(once).repartition(7)
+    for job in (visits.visitor_sessions, visits.page_flow):
+        found = sorted(map(str, job(once).collect()))
+        assert found and sorted(map(str, job(copies).collect())) == found
+    assert sorted((r.host, r.requests, r.content_pages, r.entry_page, r.exit_page) for r in visits.visitor_sessions(copies).collect()) == [
+        ("", 1, 1, "/a.html", "/a.html"), ("a", 1, 1, "/b.html", "/b.html"), ("a", 5, 3, "/a.html", "/a.html")]
+
+
 def test_page_flow_over_equal_times_and_a_busy_host(spark):
     draw = random.Random(3)
     pages = ["/a.html", "/b.html", "/c", "/d.gif"]
