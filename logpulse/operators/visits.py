page_flow: sum a page's views in place instead of joining totals

Symptom: After its requests were shuffled once, page_flow still wrote 350 MB and read 689 MB for 3.0 million log records (60 MB of Parquet).
Evidence: The totals per page were joined back to the counts, and both sides of the join folded the requests and shuffled their half hours (93 MB each).
Fix: A window over each page adds up its views, so the counts are made once. A page's largest group is still one row per page that follows it, as in the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 943 -> 551 s, shuffle 7.55 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 503 -> 508 MB; at 6 GB of input CPU 4375 -> 2412 s, shuffle 40.50 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 470 -> 411 MB; with hot keys, at 1 GB of input CPU 910 -> 587 s, shuffle 7.51 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 505 -> 539 MB.

@@ -73,5 +73,5 @@ def page_flow(logs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     last = (_slots(requests, gap_minutes).where("content_pages > 0")
             .select(F.col("exit.page").alias("page"), F.lead("entry.page").over(across).alias("next_page")))
     views = steps.union(last).groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("views"))
-    totals = views.groupBy("page").agg(F.sum("views").alias("all_views"))
-    return views.join(totals, "page").select("page", "next_page", "views", (F.col("views") / F.col("all_views")).alias("share"))
+    all_views = F.sum("views").over(Window.partitionBy("page"))
+    return views.select("page", "next_page", "views", (F.col("views") / all_views).alias("share"))

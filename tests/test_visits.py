@@ -35,6 +35,11 @@ def test_requests_are_shuffled_once_and_their_slots_once(spark):
     assert shuffles(visits.visitor_sessions(logs(spark, [(1, "a", 0, get("/a.html"))]))) == 2
 
 
+def test_page_flow_counts_views_once(spark):
+    flow = visits.page_flow(logs(spark, [(1, "a", 0, get("/a.html"))]))
+    assert "Join" not in flow._jdf.queryExecution().executedPlan().toString() and shuffles(flow) == 5
+
+
 def test_copies_count_once_wherever_they_are_stored(spark):
     rows = [(1, "a", 0, get("/a.html")), (2, "a", 0, get("/b.html")), (3, "a", 0, None), (4, "", 9, get("/a.html")), (5, None, 9, get("/a.html")),
             (6, "a", None, get("/a.html")), (7, "A", 1790, get("/a.html")), (8, "a", 1810, ""), (9, "a", 3700, get("/b.html"))]
