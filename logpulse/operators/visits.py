visitor_sessions: shuffle half hours with their outer pages only

Symptom: visitor_sessions wrote and read 357 MB of shuffle data for 3.0 million log records (60 MB of Parquet), and 220 MB once requests were dealt out by host and half hour.
Evidence: 107 of the 220 MB were half hours on their way to their host. Each carried the time and log_id of its first and last content page, which only the step before needs.
Fix: A half hour keeps just the two page addresses. Visits take the first and last of them by the start of the half hour, which also replaces its number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 576 -> 469 s, shuffle 3.38 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 2411 -> 1972 s, shuffle 17.80 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 557 -> 470 s, shuffle 3.39 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -43,8 +43,8 @@ def _slots(requests: DataFrame, gap_minutes: int) -> DataFrame:
     view = F.when(F.col("page").isNotNull(), F.struct("event_time", "log_id", "page"))
     slots = requests.groupBy("host", "slot").agg(
         F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count(F.lit(1)).alias("requests"),
-        F.count("page").alias("content_pages"), F.min(view).alias("entry"), F.max(view).alias("exit"))
-    earlier = Window.partitionBy("host").orderBy("slot")
+        F.count("page").alias("content_pages"), F.min(view)["page"].alias("entry_page"), F.max(view)["page"].alias("exit_page"))
+    earlier = Window.partitionBy("host").orderBy("start")
     pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(earlier))
     return (slots.withColumn("begins", F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("int"))
             .withColumn("visit", F.sum("begins").over(earlier)))
@@ -55,9 +55,11 @@ def visitor_sessions(logs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
 
     A visit goes on as long as each request comes at most ``gap_minutes`` after the one before.
     """
+    viewed = F.when(F.col("content_pages") > 0, F.col("start"))
     return (_slots(visitor_requests(logs, gap_minutes), gap_minutes).groupBy("host", "visit")
             .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("requests").alias("requests"),
-                 F.sum("content_pages").alias("content_pages"), F.min("entry")["page"].alias("entry_page"), F.max("exit")["page"].alias("exit_page"))
+                 F.sum("content_pages").alias("content_pages"),
+                 F.min_by("entry_page", viewed).alias("entry_page"), F.max_by("exit_page", viewed).alias("exit_page"))
             .drop("visit"))
 
 
@@ -69,9 +71,9 @@ def page_flow(logs: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     requests = visitor_requests(logs, gap_minutes)
     within = Window.partitionBy("host", "slot").orderBy("event_time", "log_id")
     steps = requests.where("page IS NOT NULL").select("page", F.lead("page").over(within).alias("next_page")).where("next_page IS NOT NULL")
-    across = Window.partitionBy("host", "visit").orderBy("slot")
+    across = Window.partitionBy("host", "visit").orderBy("start")
     last = (_slots(requests, gap_minutes).where("content_pages > 0")
-            .select(F.col("exit.page").alias("page"), F.lead("entry.page").over(across).alias("next_page")))
+            .select(F.col("exit_page").alias("page"), F.lead("entry_page").over(across).alias("next_page")))
     views = steps.union(last).groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("views"))
     all_views = F.sum("views").over(Window.partitionBy("page"))
     return views.select("page", "next_page", "views", (F.col("views") / all_views).alias("share"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from logpulse.operators import lateness, telemetry, visits
 from logpulse.schema import QUERY_EVENT_SCHEMA, RAW_ACCESS_LOG_SCHEMA
@@ -35,6 +36,18 @@ def test_requests_are_shuffled_once_and_their_slots_once(spark):
     assert shuffles(visits.visitor_sessions(logs(spark, [(1, "a", 0, get("/a.html"))]))) == 2
 
 
+def test_slots_are_shuffled_with_their_outer_pages_only(spark):
+    sessions = visits.visitor_sessions(logs(spark, [(1, "a", 0, get("/a.html"))]))
+    text = spark._jvm.PythonSQLUtils.explainString(sessions._jdf.queryExecution(), "formatted")
+    slots = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)[-1]
+    assert re.findall(r"(\w+)#", slots) == ["host", "start", "end", "requests", "content_pages", "entry_page", "exit_page"]
+
+
+def test_a_visit_may_begin_and_end_without_content_pages(spark):
+    rows = [(4, "a", 0, get("/x.gif")), (3, "a", 1300, get("/b.html")), (2, "a", 3100, get("/a.html")), (1, "a", 4850, None)]
+    assert [tuple(r)[3:] for r in visits.visitor_sessions(logs(spark, rows)).collect()] == [(4, 2, "/b.html", "/a.html")]
+
+
 def test_page_flow_counts_views_once(spark):
     flow = visits.page_flow(logs(spark, [(1, "a", 0, get("/a.html"))]))
     assert "Join" not in flow._jdf.queryExecution().executedPlan().toString() and shuffles(flow) == 5
