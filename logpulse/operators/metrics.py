metric_series_per_minute: shuffle metric lines once, by path and minute

Symptom: metric_series_per_minute wrote and read 93 MB of shuffle data for 1.26 million metric lines (30 MB of Parquet).
Evidence: Lines were shuffled by path and second to find the latest line of each point (44 MB), and the points again by path and minute (48 MB). With about one point per path and minute, nothing was combined before the second shuffle.
Fix: Lines are dealt out by path and minute at once and sorted there. Windows over that order pick each point's latest line and sum up the minute. All lines of one path in one minute are now in one task.
Effect: at 1 GB of input CPU 291 -> 288 s, shuffle 1.01 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 1286 -> 1121 s, shuffle 6.26 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 604 -> 201 MB; with hot keys, at 1 GB of input CPU 315 -> 274 s, shuffle 1.01 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.jsonlog import json_document
@@ -211,12 +211,17 @@ def series_per_minute(lines: DataFrame) -> DataFrame:
     A point is (path, ts) and takes the value of its line with the largest
     ``line_id``; points whose value is NaN are dropped, so a later 'nan'
     report supersedes an earlier number.  Lines whose time is out of range are left out.
+
+    A path's lines of one minute are shuffled and sorted together once, and the windows below
+    all follow that order.  Minutes come first in it, since many paths begin alike.
     """
+    minute = Window.partitionBy("minute", "path")
     points = (parse_metric_lines(lines)
               .where("ok AND ts IS NOT NULL")
-              .groupBy("path", "ts")
-              .agg(F.max_by("value", "line_id").alias("value"))
-              .where(~F.isnan("value")))
-    return (points.groupBy("path", F.date_trunc("minute", "ts").alias("minute"))
-            .agg(F.count(F.lit(1)).alias("points"), F.min("value").alias("min_value"),
-                 F.max("value").alias("max_value"), F.avg("value").alias("avg_value")))
+              .withColumn("minute", F.date_trunc("minute", "ts"))
+              .withColumn("next_ts", F.lead("ts").over(minute.orderBy("ts", "line_id")))
+              .where("(next_ts IS NULL OR next_ts > ts) AND NOT isnan(value)"))
+    return (points.select("path", "minute", F.count(F.lit(1)).over(minute).alias("points"), F.min("value").over(minute).alias("min_value"),
+                          F.max("value").over(minute).alias("max_value"), F.avg("value").over(minute).alias("avg_value"),
+                          "ts", F.max("ts").over(minute).alias("last_ts"))
+            .where("ts = last_ts").drop("ts", "last_ts"))

@@ -177,6 +177,16 @@ def test_series_per_minute_keeps_latest_line_per_point(spark):
     assert lines.where(F.col("line_id") > 0).count() == 6
 
 
+def test_series_per_minute_shuffles_lines_once(spark):
+    rows = [(9, "p 1 1741000000"), (3, "p 7 1741000000"), (4, "p 5 1741000019"), (5, "q 2 1741000019"), (6, "q nan 1741000020"),
+            (7, "p 4 1741000020"), (8, "r NaN 1741000000"), (10, ""), (11, None), (12, "p -1 1741000020"), (12, "p -1 1741000020")]
+    series = metrics.series_per_minute(spark.createDataFrame(rows, "line_id long, line string").repartition(5))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.path, r.minute.minute, r.points, r.min_value, r.max_value, r.avg_value) for r in series.collect())
+    assert got == [("p", 6, 2, 1.0, 5.0, 3.0), ("p", 7, 1, -1.0, -1.0, -1.0), ("q", 6, 1, 2.0, 2.0, 2.0)]
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
 def test_snapshot_files_flatten_like_the_table(spark, tmp_path):
     from logpulse.sources.files import snapshot_files
     (tmp_path / "d1.json").write_text(SNAPSHOT)
